@@ -198,8 +198,8 @@ def sessions(actions: DataFrame, key: str = "c_01", time_col: str = "t_01", id_c
     last_t = a.groupBy("_k", "_b").agg(F.max("_t").alias("_v"))
     prev_bucket = _carry_from_earlier_buckets(last_t, last_t.select("_k", "_b"),
                                               lambda v, w2: F.max(v).over(w2))
-    a = a.join(prev_bucket, ["_k", "_b"], "left")
-    prev = F.when(F.col("_seq") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    a = a.join(prev_bucket.withColumnRenamed("_carry", "_prev_bucket_t"), ["_k", "_b"], "left")
+    prev = F.when(F.col("_seq") == 1, F.col("_prev_bucket_t")).otherwise(F.col("_prev"))
     gap = scalars.seconds_between(F.col("_t"), prev)
     a = a.withColumn("_start", F.when(prev.isNull() | (gap > gap_seconds), 1).otherwise(0))
     wr = Window.partitionBy("_k", "_b").orderBy("_t", "_id").rowsBetween(UNBOUNDED, 0)
