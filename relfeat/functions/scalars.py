@@ -84,7 +84,7 @@ def seeded_hash(seed: int, *cols) -> Column:
     It depends only on the values, never on row order or partitioning, so samples
     drawn by hash rank are repeatable.
     """
-    return F.xxhash64(F.lit(int(seed)), *[col(c) for c in cols]) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(int(seed)), *[col(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def nan_to_null(c) -> Column:

@@ -9,6 +9,11 @@ left when its integer reading is in ``cat_set`` (null or unparsable go right).
 An ensemble of at most ``max_nodes`` nodes becomes one nested ``CASE`` expression per
 tree, evaluated inside whole-stage code generation with no join at all.  Larger
 ensembles are routed level by level with joins against the node table.
+
+Malformed nodes are routed by fixed rules: a split without a feature, a known
+decision type or a threshold sends every row right; a row sent to a missing child
+stops at the node it is in, which then acts as its leaf; a leaf without a value
+contributes 0.
 """
 
 from __future__ import annotations
@@ -32,20 +37,27 @@ def _value(df: DataFrame, feature: str) -> Column:
 
 
 def _goes_left(df: DataFrame, node) -> Column:
+    feature = node["split_feature"]
+    if feature is None or feature not in df.columns:
+        return F.lit(False)
     if node["decision_type"] == "==":
         values = [int(v) for v in (node["cat_set"] or [])]
         if not values:
             return F.lit(False)
         return F.coalesce(scalars.parse_int(node["split_feature"]).isin(values), F.lit(False))
+    if node["decision_type"] != "<=" or node["threshold"] is None:
+        return F.lit(False)
     return F.coalesce(_value(df, node["split_feature"]) <= F.lit(float(node["threshold"])), F.lit(False))
 
 
 def _tree_expr(df: DataFrame, nodes: dict, node_id: int, leaf) -> Column:
     node = nodes[node_id]
-    if node["left_child"] is None:
+    left, right = node["left_child"], node["right_child"]
+    if left is None and right is None:
         return leaf(node)
-    return F.when(_goes_left(df, node), _tree_expr(df, nodes, node["left_child"], leaf)).otherwise(
-        _tree_expr(df, nodes, node["right_child"], leaf))
+    go_left = _tree_expr(df, nodes, left, leaf) if left in nodes else leaf(node)
+    go_right = _tree_expr(df, nodes, right, leaf) if right in nodes else leaf(node)
+    return F.when(_goes_left(df, node), go_left).otherwise(go_right)
 
 
 def load_ensemble(nodes: DataFrame, model_id: int, max_nodes: int = MAX_EXPRESSION_NODES):
@@ -72,8 +84,8 @@ def ensemble_score(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
     trees = load_ensemble(nodes, model_id)
     if trees is None:
         leaves = leaves_by_join(rows, nodes, model_id, id_col)
-        values = nodes.where(F.col("model_id") == model_id).select(
-            "tree_index", F.col("node_id").alias("leaf_node"), "leaf_value")
+        values = nodes.where(F.col("model_id") == model_id).dropDuplicates(["tree_index", "node_id"]).select(
+            "tree_index", F.col("node_id").alias("leaf_node"), F.coalesce("leaf_value", F.lit(0.0)).alias("leaf_value"))
         raw = leaves.join(values, ["tree_index", "leaf_node"]).groupBy(id_col).agg(F.sum("leaf_value").alias("raw"))
         raw = rows.select(id_col).join(raw, id_col, "left").select(id_col, F.coalesce("raw", F.lit(0.0)).alias("raw"))
     else:
@@ -104,6 +116,7 @@ def leaves_by_join(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
     model = nodes.where(F.col("model_id") == model_id).dropDuplicates(["tree_index", "node_id"])
     features = [r.split_feature for r in model.select("split_feature").distinct().collect() if r.split_feature]
     tree_ids = [r.tree_index for r in model.select("tree_index").distinct().collect()]
+    features = [f for f in features if f in rows.columns]
     num = F.create_map(*[x for f in features for x in (F.lit(f), _value(rows, f))])
     ints = F.create_map(*[x for f in features for x in (F.lit(f), scalars.parse_int(f))])
     state = rows.select(id_col, num.alias("_num"), ints.alias("_int"),
@@ -112,15 +125,19 @@ def leaves_by_join(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
     done = None
     for _ in range(max_depth + 1):
         j = state.join(model, ["tree_index", "node_id"])
-        leaf = j.where(F.col("left_child").isNull()).select(id_col, "tree_index", F.col("node_id").alias("leaf_node"))
-        done = leaf if done is None else done.unionByName(leaf)
-        inner = j.where(F.col("left_child").isNotNull())
         v = F.element_at("_num", F.col("split_feature"))
         iv = F.element_at("_int", F.col("split_feature"))
-        left = F.when(F.col("decision_type") == "==", F.coalesce(F.array_contains("cat_set", iv), F.lit(False))) \
-            .otherwise(F.coalesce(v <= F.col("threshold"), F.lit(False)))
-        state = inner.select(id_col, "_num", "_int", "tree_index",
-                             F.when(left, F.col("left_child")).otherwise(F.col("right_child")).alias("node_id"))
+        left = (F.when(F.col("decision_type") == "==", F.coalesce(F.array_contains("cat_set", iv), F.lit(False)))
+                .when(F.col("decision_type") == "<=", F.coalesce(v <= F.col("threshold"), F.lit(False)))
+                .otherwise(F.lit(False)))
+        nxt = F.when(F.col("split_feature").isNull(), F.col("right_child")).when(
+            left, F.col("left_child")).otherwise(F.col("right_child"))
+        j = j.withColumn("_next", F.when(F.col("left_child").isNull() & F.col("right_child").isNull(), None)
+                         .otherwise(nxt))
+        leaf = j.where(F.col("_next").isNull()).select(id_col, "tree_index", F.col("node_id").alias("leaf_node"))
+        done = leaf if done is None else done.unionByName(leaf)
+        state = j.where(F.col("_next").isNotNull()).select(id_col, "_num", "_int", "tree_index",
+                                                           F.col("_next").alias("node_id"))
         if state.limit(1).count() == 0:
             break
     return done.select(id_col, F.col("tree_index").cast("int"), F.col("leaf_node").cast("int"))
