@@ -59,7 +59,7 @@ def key_check(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     p = matched.agg(F.count(F.lit(1)).alias("parent_rows"),
                     F.count_if(F.col("_m").isNull()).alias("unmatched_rows"))
     r = child_keys.agg(F.count_if(F.col("_n") > 1).alias("repeated_keys"))
-    return p.crossJoin(r)
+    return p.withColumn("_one", F.lit(1)).join(r.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
 def _fill_keyed(df: DataFrame, key: str, columns) -> DataFrame:
@@ -149,3 +149,19 @@ def null_skipping_aggregate_join(parent: DataFrame, child: DataFrame, key: str,
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def filled_stats(child: DataFrame, key: str, num_cols, cat_cols) -> tuple[DataFrame, list[str]]:
+    """``key -> statistics`` of a filled to-many child, and the statistic column names."""
+    aggs, names = _filled_stats(num_cols, cat_cols)
+    return _fill_keyed(child, key, list(num_cols) + list(cat_cols)).groupBy(key).agg(*aggs), names
+
+
+def padded_stats(parent_keys: DataFrame, child: DataFrame, key: str, num_cols, cat_cols) -> tuple[DataFrame, list[str]]:
+    """``key -> statistics`` of a filled child plus one all-zero row per parent key row."""
+    cols = list(num_cols) + list(cat_cols)
+    aggs, names = _filled_stats(num_cols, cat_cols)
+    zeros = parent_keys.select(F.coalesce(F.col(key), F.lit(roles.CAT_SENTINEL)).alias(key),
+                               *[(F.lit(0.0) if roles.role_of(c) == roles.NUM else F.lit("0")).alias(c)
+                                 for c in cols])
+    return _fill_keyed(child, key, cols).unionByName(zeros).groupBy(key).agg(*aggs), names
