@@ -288,3 +288,42 @@ def lagged_rate_features(rows: DataFrame, rolled: DataFrame, column: str = "c_03
     g = rolled.select(column, "bucket", *[F.col(a).alias(b) for a, b in names])
     j = r.join(g, [column, "bucket"], "left")
     return j.select(id_col, *[F.coalesce(F.col(b), F.lit(roles.NUM_SENTINEL)).alias(b) for _, b in names])
+
+
+def sparse_lagged_rates(counts: DataFrame, rows: DataFrame, column: str, w: int = 10, offset: int = 10,
+                        min_buckets: int = 4, prefix: str | None = None, time_col: str = "t_01",
+                        id_col: str = "imp_id", width_micros: int = HOUR) -> DataFrame:
+    """``lagged_rate_features`` of one trailing-mean pass, without building the dense bucket grid.
+
+    The trailing sums are evaluated only at the occupied buckets and at the distinct
+    ``(value, bucket - offset)`` points that rows ask for, with a range frame of
+    ``w`` buckets; an empty bucket adds zero, which is what the zero-filled grid
+    holds.  A point gets a rate only where the grid has a full window: its value has
+    at least ``min_buckets`` occupied buckets, and the point lies between the first
+    occupied bucket plus ``w - 1`` and the last occupied bucket.  Elsewhere -1.  The
+    window partitions hold one value's buckets, never its rows, so a hot value costs
+    no more than any other.
+    """
+    if offset < 1:
+        raise ValueError("offset must be at least 1")
+    prefix = prefix or column
+    bounds = counts.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
+    value = F.coalesce(F.col(column), F.lit(roles.CAT_SENTINEL))
+    r = rows.select(id_col, value.alias(column), (scalars.time_bucket(time_col, width_micros) - offset).alias("bucket"))
+    out_names = [f"{prefix}__pv_rate", f"{prefix}__click_rate", f"{prefix}__ctr_rate"]
+    if bounds is None or bounds.lo is None:
+        return r.select(id_col, *[F.lit(roles.NUM_SENTINEL).alias(n) for n in out_names])
+    kept = counts.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_buckets)
+    occupied = counts.join(kept.select(column), column, "left_semi").select(
+        column, "bucket", F.col("pv").cast("double").alias("pv"), F.col("click").cast("double").alias("click"),
+        (F.col("click") / (F.col("pv") + 1)).alias("ctr"), F.lit(False).alias("_q"))
+    asked = r.select(column, "bucket").distinct().join(kept.select(column), column, "left_semi").select(
+        column, "bucket", *[F.lit(None).cast("double").alias(c) for c in ("pv", "click", "ctr")], F.lit(True).alias("_q"))
+    win = Window.partitionBy(column).orderBy("bucket").rangeBetween(-(w - 1), 0)
+    full = (F.col("bucket") >= F.lit(bounds.lo + w - 1)) & (F.col("bucket") <= F.lit(bounds.hi))
+    sums = occupied.unionByName(asked).select(
+        column, "bucket", "_q",
+        *[F.when(full, F.coalesce(F.sum(c).over(win), F.lit(0.0)) / w).alias(n)
+          for c, n in zip(("pv", "click", "ctr"), out_names)]).where("_q").drop("_q")
+    j = r.join(sums, [column, "bucket"], "left")
+    return j.select(id_col, *[F.coalesce(F.col(n), F.lit(roles.NUM_SENTINEL)).alias(n) for n in out_names])

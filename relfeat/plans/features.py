@@ -86,7 +86,8 @@ def slot_rate_features(impressions: DataFrame, rates: DataFrame, offset: int = 1
 
 
 def build_features(tables: dict[str, DataFrame], labels: DataFrame | None = None, levels: DataFrame | None = None,
-                   point_in_time: bool = True, relations=AD_RELATIONS, rates: DataFrame | None = None) -> FeatureSet:
+                   point_in_time: bool = True, relations=AD_RELATIONS, rates: DataFrame | None = None,
+                   keep_multi: bool = False) -> FeatureSet:
     """Model-ready features of every impression in ``tables["impressions"]``.
 
     ``labels`` (imp_id, label) are attached to train rows, re-delivered rows
@@ -116,7 +117,8 @@ def build_features(tables: dict[str, DataFrame], labels: DataFrame | None = None
     for t in times:
         extra += [scalars.epoch_seconds_floor(t).alias(f"{t}__epoch_s"),
                   scalars.seconds_between(F.col("t_01"), F.col(t)).alias(f"{t}__age_s")]
-    wide = coded.select(ID, "split", "label", "t_01", *nums, *[f"{c}__code" for c in cats],
+    wide = coded.select(ID, "split", "label", "t_01", *(multis if keep_multi else []), *nums,
+                        *[f"{c}__code" for c in cats],
                         *[f"{c}__cnt" for c in cats], *extra)
     if point_in_time:
         wide = wide.join(history_features(tables["impressions"], tables["user_actions"]), ID, "left")
@@ -125,7 +127,9 @@ def build_features(tables: dict[str, DataFrame], labels: DataFrame | None = None
         if rates is not None:
             wide = wide.join(slot_rate_features(tables["impressions"], rates), ID, "left")
     feature_cols = [c for c in wide.columns if c not in NOT_FEATURES]
-    typed = wide.select(ID, "split", "label", "t_01", *[
+    kept = multis if keep_multi else []
+    feature_cols = [c for c in feature_cols if c not in kept]
+    typed = wide.select(ID, "split", "label", "t_01", *kept, *[
         (F.col(c).cast("int") if c.endswith("__code") else F.col(c).cast("float")).alias(c) for c in feature_cols])
     return FeatureSet(typed, feature_cols, levels, rates)
 
