@@ -18,6 +18,7 @@ contributes 0.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,28 +37,67 @@ def _value(df: DataFrame, feature: str) -> Column:
     return F.col(feature).cast("double")
 
 
-def _goes_left(df: DataFrame, node) -> Column:
+def _num_name(feature: str) -> str:
+    return f"_num__{feature}"
+
+
+def _int_name(feature: str) -> str:
+    return f"_int__{feature}"
+
+
+def parsed_features(rows: DataFrame, trees: dict, id_col: str) -> DataFrame:
+    """``id`` plus each split feature read once: as a double and as an integer.
+
+    The trees then compare plain columns; parsing inside the ``CASE`` branches
+    would repeat it at every node a row passes.
+    """
+    features = sorted({n["split_feature"] for t in trees.values() for n in t.values()
+                       if n["split_feature"] and n["split_feature"] in rows.columns})
+    return rows.select(id_col, *[_value(rows, f).alias(_num_name(f)) for f in features],
+                       *[scalars.parse_int(f).alias(_int_name(f)) for f in features])
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _double_sql(x: float) -> str:
+    if math.isnan(x):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(x):
+        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"{x!r}D"
+
+
+def _goes_left(df: DataFrame, node) -> str:
+    """SQL condition under which a row goes to the left child of ``node``."""
     feature = node["split_feature"]
-    if feature is None or feature not in df.columns:
-        return F.lit(False)
+    if feature is None or _num_name(feature) not in df.columns:
+        return "false"
     if node["decision_type"] == "==":
         values = [int(v) for v in (node["cat_set"] or [])]
         if not values:
-            return F.lit(False)
-        return F.coalesce(scalars.parse_int(node["split_feature"]).isin(values), F.lit(False))
+            return "false"
+        listed = ", ".join(f"{v}L" for v in values)
+        return f"coalesce({_quote(_int_name(feature))} IN ({listed}), false)"
     if node["decision_type"] != "<=" or node["threshold"] is None:
-        return F.lit(False)
-    return F.coalesce(_value(df, node["split_feature"]) <= F.lit(float(node["threshold"])), F.lit(False))
+        return "false"
+    return f"coalesce({_quote(_num_name(feature))} <= {_double_sql(float(node['threshold']))}, false)"
+
 
+def _tree_expr(df: DataFrame, nodes: dict, node_id: int, leaf) -> str:
+    """One tree as a nested SQL ``CASE`` text.
 
-def _tree_expr(df: DataFrame, nodes: dict, node_id: int, leaf) -> Column:
+    The text is parsed once per tree; building the same expression node by node
+    from Python would cost a driver round trip per node.
+    """
     node = nodes[node_id]
     left, right = node["left_child"], node["right_child"]
     if left is None and right is None:
         return leaf(node)
     go_left = _tree_expr(df, nodes, left, leaf) if left in nodes else leaf(node)
     go_right = _tree_expr(df, nodes, right, leaf) if right in nodes else leaf(node)
-    return F.when(_goes_left(df, node), go_left).otherwise(go_right)
+    return f"CASE WHEN {_goes_left(df, node)} THEN {go_left} ELSE {go_right} END"
 
 
 def load_ensemble(nodes: DataFrame, model_id: int, max_nodes: int = MAX_EXPRESSION_NODES):
@@ -71,12 +111,12 @@ def load_ensemble(nodes: DataFrame, model_id: int, max_nodes: int = MAX_EXPRESSI
     return trees
 
 
-def _leaf_value(node) -> Column:
-    return F.lit(float(node["leaf_value"] or 0.0))
+def _leaf_value(node) -> str:
+    return _double_sql(float(node["leaf_value"] or 0.0))
 
 
-def _leaf_id(node) -> Column:
-    return F.lit(int(node["node_id"]))
+def _leaf_id(node) -> str:
+    return str(int(node["node_id"]))
 
 
 def ensemble_score(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str = "imp_id") -> DataFrame:
@@ -89,9 +129,10 @@ def ensemble_score(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
         raw = leaves.join(values, ["tree_index", "leaf_node"]).groupBy(id_col).agg(F.sum("leaf_value").alias("raw"))
         raw = rows.select(id_col).join(raw, id_col, "left").select(id_col, F.coalesce("raw", F.lit(0.0)).alias("raw"))
     else:
-        terms = [_tree_expr(rows, t, 0, _leaf_value) for _, t in sorted(trees.items())]
+        parsed = parsed_features(rows, trees, id_col)
+        terms = [F.expr(_tree_expr(parsed, t, 0, _leaf_value)) for _, t in sorted(trees.items())]
         total = reduce(lambda a, b: a + b, terms) if terms else F.lit(0.0)
-        raw = rows.select(id_col, total.alias("raw"))
+        raw = parsed.select(id_col, total.alias("raw"))
     return raw.select(id_col, "raw", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("raw")))).alias("score"))
 
 
@@ -100,9 +141,10 @@ def leaf_features(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
     trees = load_ensemble(nodes, model_id)
     if trees is None:
         return leaves_by_join(rows, nodes, model_id, id_col)
-    pairs = [F.struct(F.lit(int(i)).alias("tree_index"), _tree_expr(rows, t, 0, _leaf_id).alias("leaf_node"))
+    parsed = parsed_features(rows, trees, id_col)
+    pairs = [F.struct(F.lit(int(i)).alias("tree_index"), F.expr(_tree_expr(parsed, t, 0, _leaf_id)).alias("leaf_node"))
              for i, t in sorted(trees.items())]
-    return rows.select(id_col, F.inline(F.array(*pairs))).select(
+    return parsed.select(id_col, F.inline(F.array(*pairs))).select(
         id_col, F.col("tree_index").cast("int"), F.col("leaf_node").cast("int"))
 
 
