@@ -23,6 +23,7 @@ from relfeat import roles
 from relfeat.functions import scalars
 from relfeat.operators import aggregates, ordering, temporal
 from relfeat.plans.flatten import AD_RELATIONS, flatten_relations
+from relfeat.session import materialize
 from relfeat.sources import tables as src
 
 ID = "imp_id"
@@ -103,6 +104,8 @@ def build_features(tables: dict[str, DataFrame], labels: DataFrame | None = None
     else:
         imp = imp.withColumn("label", F.lit(None).cast("int"))
     flat, rm = flatten_relations({**tables, "impressions": imp}, "impressions", relations)
+    # Fitting the levels and building the table both read the flattened rows: keep them once.
+    flat = materialize(flat)
     cats = [c for c, r in rm.items() if r == roles.CAT]
     multis = [c for c, r in rm.items() if r == roles.MULTI_CAT]
     times = [c for c, r in rm.items() if r == roles.TIME and c != "t_01"]
