@@ -183,7 +183,7 @@ def rolling_rows_join(impressions: DataFrame, actions: DataFrame, n: int = 5,
 
 
 def sessions(actions: DataFrame, key: str = "c_01", time_col: str = "t_01", id_col: str = "action_id",
-             gap_seconds: int = 1800, bucket_micros: int = 24 * HOUR) -> DataFrame:
+             gap_seconds: int = 1800, bucket_micros: int = HOUR) -> DataFrame:
     """Sessions of each key: a new one starts when the gap to the previous row exceeds ``gap_seconds``.
 
     The previous row is found within the ``(key, bucket)`` window, or else in the
