@@ -245,7 +245,8 @@ def gap_filled_rate(counts: DataFrame, column: str = "c_03", min_buckets: int =
     if bounds is None or bounds.lo is None:
         return spark.createDataFrame([], f"{column} string, bucket bigint, pv bigint, click bigint, ctr double")
     kept = counts.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_buckets)
-    grid = kept.select(column, F.explode(F.sequence(F.lit(bounds.lo), F.lit(bounds.hi))).alias("bucket"))
+    lo, hi = F.lit(bounds.lo).cast("bigint"), F.lit(bounds.hi).cast("bigint")
+    grid = kept.select(column, F.explode(F.sequence(lo, hi)).alias("bucket"))
     g = grid.join(counts, [column, "bucket"], "left").select(
         column, "bucket", F.coalesce("pv", F.lit(0)).cast("bigint").alias("pv"),
         F.coalesce("click", F.lit(0)).cast("bigint").alias("click"))
