@@ -88,3 +88,21 @@ def test_assemble_features_layout(spark, sf0001):
     assert len(rows) == imp.count()
     sizes = {r.features.size for r in rows}
     assert len(sizes) == 1
+
+
+def test_chained_stacking_scores_every_impression(spark, sf0001):
+    out = selection_jobs.chained_stacking(spark, sf0001).collect()
+    imp = src.read_table(spark, sf0001, "impressions")
+    assert len(out) == imp.count() == len({r.imp_id for r in out})
+    assert all(0.0 <= r.stack_score <= 1.0 for r in out)
+    t = src.read_tables(spark, sf0001)
+    n_cols = len(fe.build_features(t, t["impression_labels"]).feature_cols)
+    assert {r.n_groups for r in out} == {-(-n_cols // 10)}
+
+
+def test_temporal_stacking_scores_every_impression(spark, odd):
+    out = selection_jobs.temporal_feature_stacking(spark, odd).collect()
+    imp = src.read_table(spark, odd, "impressions")
+    assert len(out) == imp.count() == len({r.imp_id for r in out})
+    assert all(0.0 <= r.score <= 1.0 for r in out)
+    assert {r.n_batches for r in out} == {2}

@@ -83,3 +83,22 @@ def test_label_redelivery_changes_nothing(spark, sf0001):
     assert sorted(sj.read_labels(spark, paths).collect()) == first
     assert_same_rows(sj.read_labels(spark, paths), sj.UPSERT_LABELS_SQL, sf0001)
     shutil.rmtree(root)
+
+
+def test_hourly_spend_resume_after_stop(spark, odd):
+    src = table_path(odd, "ad_spend")
+    root = tempfile.mkdtemp(prefix="relfeat-spend-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    paths = sj.StreamPaths(os.path.join(root, "table"), os.path.join(root, "ck"))
+
+    def run():
+        sj.run_hourly_spend(parquet_stream(spark, landing, SCHEMAS["ad_spend"], max_files_per_trigger=1), paths)
+
+    _land(src, landing, 0, 2, 5, "t_01")
+    run()
+    _land(src, landing, 2, 5, 5, "t_01")
+    run()
+    run()
+    assert_same_rows(sj.read_hourly_spend(spark, paths), sj.AD_SPEND_HOURLY_STREAM_SQL, odd)
+    shutil.rmtree(root)
