@@ -95,6 +95,8 @@ def build_features(tables: dict[str, DataFrame], labels: DataFrame | None = None
     counting once.  ``levels`` are stored encoders; when absent they are fitted on
     these impressions, train and test together.  ``rates`` is a stored slot-rate
     grid; without one it is fitted from the labelled train rows when labels are given.
+    With ``keep_multi`` the filled multi-category texts are kept beside the features
+    (not among them), for multi-hot encoding.
     """
     imp = tables["impressions"]
     if labels is not None:
