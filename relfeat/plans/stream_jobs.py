@@ -33,6 +33,23 @@ class StreamPaths:
         return StreamPaths(f"{root}/table", f"{root}/checkpoint")
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint) unless chosen otherwise.
+
+    Deduplication holds every action id of the lateness window and hourly spend
+    every row seen, which outgrows executor memory on large feeds.  A session
+    that names another provider keeps it; a query resumed from a checkpoint keeps
+    the provider it was started with.
+    """
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def run_available(writer) -> None:
     """Process every file present now, in micro-batches, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -41,6 +58,7 @@ def run_available(writer) -> None:
 
 def run_action_dedup(stream: DataFrame, paths: StreamPaths) -> None:
     """Append each distinct action once to the Parquet table ``paths.output`` (exactly once)."""
+    use_rocksdb_state(stream.sparkSession)
     writer = (actions.deduplicated(stream).writeStream.format("parquet").outputMode("append")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
     run_available(writer)
@@ -59,6 +77,7 @@ def action_stream_dedup(spark: SparkSession, base: str, max_files_per_trigger: i
 
 
 def _run_upserting(rows: DataFrame, paths: StreamPaths, prepare=None) -> None:
+    use_rocksdb_state(rows.sparkSession)
     writer = (rows.writeStream.outputMode("update").foreachBatch(upserts.upsert_writer(paths.output, prepare))
               .option("checkpointLocation", paths.checkpoint))
     run_available(writer)
