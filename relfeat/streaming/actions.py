@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relfeat.functions import scalars
+
 # Actions are logged up to five days after they happen; one more day absorbs
 # files that arrive slightly out of logging order.
 LATENESS = "6 days"
@@ -43,4 +45,4 @@ def daily_counts(actions: DataFrame, lateness: str = LATENESS) -> DataFrame:
     distinct = deduplicated(actions, lateness)
     per_day = distinct.groupBy(F.window("t_01", "1 day").alias("w"), "c_05").agg(
         F.count(F.lit(1)).alias("n_actions"), F.sum(F.coalesce("n_5", F.lit(0.0))).alias("amount"))
-    return per_day.select(F.to_date(F.col("w.start")).alias("day"), "c_05", "n_actions", "amount")
+    return per_day.select(scalars.utc_date(F.col("w.start")).alias("day"), "c_05", "n_actions", "amount")

@@ -102,3 +102,12 @@ def test_hourly_spend_resume_after_stop(spark, odd):
     run()
     assert_same_rows(sj.read_hourly_spend(spark, paths), sj.AD_SPEND_HOURLY_STREAM_SQL, odd)
     shutil.rmtree(root)
+
+
+def test_daily_counts_use_utc_days_in_any_session_zone(spark, sf0001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(sj.daily_action_counts_stream(spark, sf0001), sj.DAILY_ACTION_COUNTS_STREAM_SQL, sf0001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
