@@ -90,7 +90,7 @@ def auc_column_gate(spark: SparkSession, base: str, threshold: float = 0.53, see
     return column_gate(rows, [c for c in rows.columns if c not in (ID, "label")], threshold, seed)
 
 
-def _stage_fit(table: DataFrame, prev: DataFrame | None, cols, params: models.TreeParams, seed: int) -> DataFrame:
+def _stage_fit(table: DataFrame, prev: DataFrame | None, cols, params: models.TreeParams) -> DataFrame:
     """Fit on labelled train rows of ``table`` (plus the previous score); scores of every row."""
     rows = table.join(prev, ID, "left") if prev is not None else table
     feats = list(cols) + (["prev_score"] if prev is not None else [])
@@ -104,7 +104,7 @@ def chain_scores(table: DataFrame, groups, params: models.TreeParams | None = No
     params = params or models.TreeParams(max_iter=10, max_depth=4, seed=seed)
     prev = None
     for cols in groups:
-        prev = _stage_fit(table, prev, cols, params, seed)
+        prev = _stage_fit(table, prev, cols, params)
     return prev
 
 
