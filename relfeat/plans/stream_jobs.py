@@ -115,10 +115,15 @@ def read_hourly_spend(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return upserts.latest_by_key(spark, paths.output, spend.HOURLY_KEYS, spend.HOURLY_VALUES, HOURLY_SCHEMA)
 
 
-def ad_spend_hourly_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly spend and delivery per ad from the spend stream, re-delivered rows counted once."""
+def ad_spend_hourly_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None,
+                           lateness: str | None = None) -> DataFrame:
+    """Hourly spend and delivery per ad from the spend stream, re-delivered rows counted once.
+
+    ``lateness`` (for example ``"2 days"``) is the latest a spend row may arrive after
+    its hour, when the feed guarantees one; it lets the state of closed hours be dropped.
+    """
     paths = StreamPaths.fresh(spark, "hourly_spend")
-    run_hourly_spend(table_stream(spark, base, "ad_spend", max_files_per_trigger), paths)
+    run_hourly_spend(table_stream(spark, base, "ad_spend", max_files_per_trigger), paths, lateness)
     return read_hourly_spend(spark, paths)
 
 
