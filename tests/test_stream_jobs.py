@@ -111,3 +111,12 @@ def test_daily_counts_use_utc_days_in_any_session_zone(spark, sf0001):
         assert_same_rows(sj.daily_action_counts_stream(spark, sf0001), sj.DAILY_ACTION_COUNTS_STREAM_SQL, sf0001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_hourly_spend_with_lateness_bound(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="relfeat-spend-late-")
+    paths = sj.StreamPaths(os.path.join(root, "table"), os.path.join(root, "ck"))
+    stream = parquet_stream(spark, table_path(sf0001, "ad_spend"), SCHEMAS["ad_spend"])
+    sj.run_hourly_spend(stream, paths, lateness="3650 days")
+    assert_same_rows(sj.read_hourly_spend(spark, paths), sj.AD_SPEND_HOURLY_STREAM_SQL, sf0001)
+    shutil.rmtree(root)
