@@ -10,6 +10,7 @@ very last sequence has padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -23,25 +24,22 @@ from tokenizers import Tokenizer
 
 from relfeat.session import work_path
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 200
+FINAL_SIGN = re.compile(r"(?<=[a-z])[.,](?= |$)")
 TOKENIZER = "word_bpe_49k.json"
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    return Tokenizer.from_file(path)
-
-
 class WordEncoder:
-    """Token ids as packed bytes, for tokenizers that drop white space and never join words across it.
+    """Token ids as packed bytes, for tokenizers that ignore case and white space and keep letters and signs apart.
 
-    Such a tokenizer gives a text the tokens of its words in a row, so each word is
+    Such a tokenizer gives a text the tokens of its words and signs in a row, so each word is
     encoded once while it stays in a cache of bounded size.
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = _tokenizer(path)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
@@ -49,21 +47,29 @@ class WordEncoder:
         """The ids of every text, followed by ``end``."""
         last = np.array([end], self.kind).tobytes()
         out = []
-        for text in texts:
-            words = text.split(" ")
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [FINAL_SIGN.sub(r" \g<0>", t.encode("utf-8", "replace").lower().decode().replace("\n", " ")).split(" ")
+                    for t in texts[first:first + TEXTS_AT_ONCE]]
+            new = {w for words in some for w in words if w not in self.known}
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(dict.fromkeys(words))
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known, new = {}, set().union(*some)
+            ordered = list(new)
+            for w, e in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
                 self.known[w] = np.array(e.ids, self.kind).tobytes()
-            out.append(b"".join(map(self.known.__getitem__, words)) + last)
+            out += [b"".join(map(self.known.__getitem__, words)) + last for words in some]
         return out
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One for all tasks of a worker, so that these share its words."""
+    return WordEncoder(path)
+
+
 def token_stream(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """One row per row of ``docs``: doc_id, ids (packed), n_tokens and its offset ``at`` in partition ``part``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, at = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for b in batches:
             ids = encoder.encode([t or "" for t in b.column("text").to_pylist()], end)
             n = np.array([len(x) // encoder.kind.itemsize for x in ids], np.int64)
