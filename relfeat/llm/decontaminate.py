@@ -21,10 +21,11 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "t", "l", "ml", "s", "min", "h"
          "hours", "minutes", "seconds", "days", "weeks", "years", "dollars", "euros", "cents", "percent", "degrees")
 
 
-def template_windows(text: Column) -> Column:
-    """Windows of a text's template: hash ``h``, position ``i``, raw word hashes ``raw`` and flags ``slot``.
+def template_windows(text: Column, values: bool = False) -> Column:
+    """Hashes of the windows of a text's template.
 
-    A window needs three ordinary words; placeholders alone would match anything.
+    With ``values`` they are structs of that hash ``h``, the hashes of the single words (``raw``) and whether
+    each is a ``slot``.  A window needs three ordinary words; placeholders alone would match anything.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -40,17 +41,19 @@ def template_windows(text: Column) -> Column:
                     .when(F.substring(w, 1, 1) != F.substring(low, 1, 1), F.lit("<name>")).otherwise(low))
 
         return F.transform(F.slice(pairs, 1, F.greatest(F.size(words), F.lit(0))), lambda p: bind(form(p), lambda f: F.struct(
-            F.xxhash64(f).alias("t"), F.xxhash64(F.lower(p["w"])).alias("r"), f.startswith("<").alias("s"))))
+            F.xxhash64(f).alias("t"), f.startswith("<").alias("s"), *([F.xxhash64(F.lower(p["w"])).alias("r")] if values else []))))
 
     def windows(typed: Column) -> Column:
         names = [f"k{j}" for j in range(WINDOW)]
         zipped = F.arrays_zip(*(following(typed, j).alias(n) for j, n in enumerate(names)))
         whole = F.slice(zipped, 1, F.greatest(F.size(typed) - WINDOW + 1, F.lit(0)))
         slots = lambda z: sum((z[n]["s"].cast("int") for n in names[1:]), z[names[0]]["s"].cast("int"))
-        placed = F.transform(whole, lambda z, i: F.struct(
-            F.xxhash64(*(z[n]["t"] for n in names)).alias("h"), i.alias("i"), slots(z).alias("slots"),
-            F.array(*(z[n]["r"] for n in names)).alias("raw"), F.array(*(z[n]["s"] for n in names)).alias("slot")))
-        return F.filter(placed, lambda x: x["slots"] <= WINDOW - 3)
+        def window(z: Column) -> Column:
+            h = F.xxhash64(*(z[n]["t"] for n in names))
+            return h if not values else F.struct(h.alias("h"), F.array(*(z[n]["r"] for n in names)).alias("raw"),
+                                                 F.array(*(z[n]["s"] for n in names)).alias("slot"))
+
+        return F.transform(F.filter(whole, lambda z: slots(z) <= WINDOW - 3), window)
 
     return bind(bind(words, typed), windows)
 
@@ -59,36 +62,37 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_share: float = 0.
     """Texts that hold items of a benchmark: doc_id, item_id, share, consistency and verbatim.
 
     ``share`` is the part of the item's distinct template windows that the text holds,
-    ``consistency`` the part of its slots whose values correspond one to one, and ``verbatim`` tells whether no value
-    was changed.  Items with fewer than ``WINDOW`` words, or only placeholders, cannot be matched.
+    ``consistency`` the part of its slots whose values correspond one to one, and ``verbatim`` tells whether every
+    value of the item occurs in its place.  Items with fewer than ``WINDOW`` words, or only placeholders, cannot be matched.
     Null and empty texts match nothing.  Rows that repeat a doc_id count as one text, and rows
     that repeat an item_id as one item.  Other columns are neither read nor returned.
     """
-    items = benchmark.select("item_id", F.explode(template_windows(F.col("text"))).alias("x")).select(
-        "item_id", F.col("x.h").alias("h"), F.col("x.raw").alias("item_raw"), "x.slot").dropDuplicates(["item_id", "h"])
-    items = materialize(items)
+    items = materialize(benchmark.select("item_id", F.explode(template_windows(F.col("text"), values=True)).alias("x")).select(
+        "item_id", "x.h", F.col("x.raw").alias("item_raw"), "x.slot").dropDuplicates(["item_id", "h"]))
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
-    found = docs.select("doc_id", F.explode(template_windows(F.col("text"))).alias("x")).select(
-        "doc_id", F.col("x.h").alias("h"), F.col("x.raw").alias("raw"))
-    # Benchmarks are small next to a corpus; one beyond the bound is joined by a shuffle.
-    small = items.count() <= BROADCAST_ROWS
-    hits = materialize(found.join(F.broadcast(items) if small else items, "h"))
-    shares = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("n")).join(sizes, "item_id").select(
-        "doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share")).filter(F.col("share") >= min_share)
-
-    pairs = hits.join(shares, ["doc_id", "item_id"]).select(
-        "doc_id", "item_id", "share", F.explode(F.arrays_zip("slot", "item_raw", "raw")).alias("p")).filter("p.slot")
-    counts = pairs.groupBy("doc_id", "item_id", "p.item_raw", "p.raw").agg(F.count(F.lit(1)).alias("n"))
-    same = F.col("item_raw") == F.col("raw")
-    slots = counts.groupBy("doc_id", "item_id", "item_raw").agg(
-        F.max("n").alias("most"), F.sum("n").alias("all"), F.sum(F.when(same, F.col("n")).otherwise(0)).alias("same"))
-    agreement = slots.groupBy("doc_id", "item_id").agg(
-        (F.sum("most") / F.sum("all")).alias("consistency"), (F.sum("same") >= F.sum("most")).alias("verbatim"))
+    hits = docs.select("doc_id", F.explode(template_windows(F.col("text"))).alias("h")).join(_small(items.select("item_id", "h")), "h")
+    shares = materialize(hits.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("n")).join(sizes, "item_id").filter(
+        F.col("n") >= min_share * F.col("windows")).select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share")))
+
+    # A second look at the texts that were hit, for the values in their slots.
+    texts = docs.select("doc_id", "text").join(_small(shares.select("doc_id").distinct()), "doc_id", "left_semi")
+    filled = texts.select("doc_id", F.explode(template_windows(F.col("text"), values=True)).alias("x")).select(
+        "doc_id", "x.h", "x.raw").join(_small(items), "h").join(shares, ["doc_id", "item_id"])
+    counts = filled.select("doc_id", "item_id", F.explode(F.arrays_zip("slot", "item_raw", "raw")).alias("p")).filter(
+        "p.slot").groupBy("doc_id", "item_id", "p.item_raw", "p.raw").agg(F.count(F.lit(1)).alias("n"))
+    agreement = counts.groupBy("doc_id", "item_id", "item_raw").agg(
+        F.max("n").alias("most"), F.sum("n").alias("all"), F.max(F.col("item_raw") == F.col("raw")).alias("same")).groupBy(
+        "doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistency"), F.min("same").alias("verbatim"))
     return shares.join(agreement, ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
         F.coalesce("verbatim", F.lit(True)).alias("verbatim")).filter(F.col("consistency") >= min_consistent)
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast if they are few, as benchmarks and hits mostly are."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold questions of the benchmark, word for word or with other values."""
     return contaminated(spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/benchmark.parquet"))
