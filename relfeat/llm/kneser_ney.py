@@ -147,6 +147,17 @@ class Encoder:
         return np.fromiter((self.known[w] for t in texts for w in t), np.int64, sum(map(len, texts)))
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _encoder(words: Words) -> Encoder:
+    """One for all tasks of a worker, so that these share its words."""
+    if words.folder not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[words.folder] = Encoder(words)
+    return _ENCODERS[words.folder]
+
+
 def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]]]]:
     """Ids and tokens of the texts, a bounded number of tokens at a time (or one longer text)."""
     ids, some, n = [], [], 0
@@ -190,7 +201,7 @@ def _count_pairs(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
                                              ["shard", "pairs", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, n_held = Encoder(words), [], 0
+        encoder, held, n_held = _encoder(words), [], 0
         end = int(words.find(_digests([END]))[0][0])
 
         def out() -> Iterator[pa.RecordBatch]:
@@ -295,7 +306,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     pair, unseen, weights = _store_weights(spark.read.parquet(facts_path), words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, firsts = Encoder(words), np.array([first for first, _ in weights])
+        encoder, firsts = _encoder(words), np.array([first for first, _ in weights])
         for docs_, some in _some_texts(batches):
             places = encoder.places([*some, [END]])
             used, of = np.unique(places, return_inverse=True)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ORDER, DECAY = 3, 0.6
 LONGEST = 24  # longer words are compared in overlapping parts
 CACHED_WORDS = 600_000
 TEXTS_AT_ONCE = 500
+_KNOWN: dict[str, dict[str, float]] = {}
 NOISE, SPACED = re.compile(r"[^\w\s]+|_+"), re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
 
 
@@ -99,7 +101,15 @@ class Judge:
     letters: np.ndarray  # sorted code points that occur in landmarks
     table: np.ndarray  # weight of each triple of letters; place 0 is for any other letter
     bias: float
-    known: dict[str, float] = field(default_factory=dict)
+    name: str = field(default_factory=lambda: uuid4().hex)
+
+    @property
+    def known(self) -> dict[str, float]:
+        """Margins found so far, shared by all tasks of a worker."""
+        if self.name not in _KNOWN:
+            _KNOWN.clear()
+            _KNOWN[self.name] = {}
+        return _KNOWN[self.name]
 
     @classmethod
     def of(cls, landmarks: list[str], weights: np.ndarray, bias: float) -> Judge:
@@ -131,16 +141,18 @@ class Judge:
         """Per text, the largest margin among its words; the bias for a text without words."""
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             found = [words_to_judge(t) for t in texts[first:first + TEXTS_AT_ONCE]]
-            new = {w for words in found for w in words if w not in self.known}
+            known = self.known
+            new = {w for words in found for w in words if w not in known}
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, set().union(*found)
+                self.known.clear()
+                new = set().union(*found)
             short = [w for w in new if len(w) <= LONGEST]
             self.known.update(zip(short, self.margins(short).tolist()))
             for w in new.difference(short):
                 parts = [w[i:i + LONGEST] for i in range(0, len(w) - LONGEST // 2, LONGEST // 2)]
                 self.known[w] = float(self.margins(parts).max())
             for words in found:
-                yield max(map(self.known.__getitem__, words), default=self.bias)
+                yield max(map(known.__getitem__, words), default=self.bias)
 
 
 def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
