@@ -99,8 +99,8 @@ def multi_hot_indices(rows: DataFrame, vocab: DataFrame, column: str = "m_1", id
                       F.lit(size).cast("int").alias("vocab_size"))
 
 
-# Terms of TF-IDF: maximal runs of two or more ASCII word characters.
-TERM_PATTERN = r"[A-Za-z0-9_]{2,}"
+# Terms of TF-IDF: maximal runs of two or more letters or digits of any script, or underscores.
+TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
 def tfidf_top_terms(rows: DataFrame, column: str = "m_1", id_col: str = "imp_id", max_features: int = 100) -> DataFrame:

@@ -9,6 +9,7 @@ Class counts are the only values brought to the driver.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def _hashed(df: DataFrame, seed: int, id_col: str) -> DataFrame:
     return df.withColumn("_h", scalars.seeded_hash(seed, id_col))
 
 
+def part_of(fraction: float, n: int) -> Fraction:
+    """``fraction`` of ``n`` in exact decimal arithmetic: 0.7 of 90 is 63, not 62.99."""
+    return Fraction(str(fraction)) * n
+
+
 def time_order(rows: DataFrame, time_col: str = "t_01", id_col: str = "imp_id", name: str = "pos") -> DataFrame:
     """Each row with its 0-based position in ``(time, id)`` order."""
     return ordering.add_position(rows, [time_col, id_col], name)
@@ -38,8 +44,8 @@ def time_split(rows: DataFrame, fractions=(0.8, 0.7), time_col: str = "t_01", id
     The first ``b`` rows are ``train``, the next ``a - b`` ``valid``, the rest ``test``.
     """
     n = rows.count()
-    a = math.floor(fractions[0] * n)
-    b = math.floor(fractions[1] * a)
+    a = math.floor(part_of(fractions[0], n))
+    b = math.floor(part_of(fractions[1], a))
     pos = time_order(rows, time_col, id_col, "_pos")
     part = (F.when(F.col("_pos") < b, names[0]).when(F.col("_pos") < a, names[1]).otherwise(names[2]))
     return pos.withColumn("part", part).drop("_pos")
@@ -48,7 +54,7 @@ def time_split(rows: DataFrame, fractions=(0.8, 0.7), time_col: str = "t_01", id
 def chronological_cut(rows: DataFrame, fraction: float, time_col: str = "t_01", id_col: str = "imp_id"):
     """``(early, late, n_early)``: the first ``floor(fraction n)`` rows in time order and the rest."""
     n = rows.count()
-    cut = math.floor(fraction * n)
+    cut = math.floor(part_of(fraction, n))
     pos = time_order(rows, time_col, id_col, "_pos")
     return pos.where(F.col("_pos") < cut).drop("_pos"), pos.where(F.col("_pos") >= cut).drop("_pos"), cut
 
@@ -57,7 +63,7 @@ def random_split(rows: DataFrame, seed: int = 0, test_size: float = 0.2, id_col:
                  names=("train", "test")) -> DataFrame:
     """Unstratified seeded split with exactly ``ceil(test_size n)`` rows in ``test``."""
     n = rows.count()
-    k = math.ceil(test_size * n)
+    k = math.ceil(part_of(test_size, n))
     marked = ordering.mark_smallest_per_group(_hashed(rows, seed, id_col), "_h", id_col, {None: k}, None, "_t")
     return marked.withColumn("part", F.when(F.col("_t"), names[1]).otherwise(names[0])).drop("_h", "_t")
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relfeat.functions import scalars
+from relfeat.session import materialize
 
 MAX_EXPRESSION_NODES = 20_000
 
@@ -148,14 +149,19 @@ def leaf_features(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
         id_col, F.col("tree_index").cast("int"), F.col("leaf_node").cast("int"))
 
 
-def leaves_by_join(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str = "imp_id",
-                   max_depth: int = 64) -> DataFrame:
+def leaves_by_join(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str = "imp_id") -> DataFrame:
     """Route every row down every tree with one join per tree level (for large ensembles).
 
     The split features are gathered into a map so that each node reads the value
-    it names; rows that reached a leaf drop out of the loop.
+    it names; rows that reached a leaf drop out of the loop.  The loop ends when all rows
+    have, however deep the trees are; each level is stored, so none is computed twice.
     """
     model = nodes.where(F.col("model_id") == model_id).dropDuplicates(["tree_index", "node_id"])
+    there = model.select("tree_index", F.col("node_id").alias("_child"), F.lit(True).alias("_there"))
+    for side in ("left_child", "right_child"):  # a child without a row of its own cannot be entered
+        found = there.withColumnsRenamed({"_child": side, "_there": f"_{side}"})
+        model = model.join(found, ["tree_index", side], "left")
+    model = materialize(model)
     features = [r.split_feature for r in model.select("split_feature").distinct().collect() if r.split_feature]
     tree_ids = [r.tree_index for r in model.select("tree_index").distinct().collect()]
     features = [f for f in features if f in rows.columns]
@@ -165,17 +171,17 @@ def leaves_by_join(rows: DataFrame, nodes: DataFrame, model_id: int, id_col: str
                         F.explode(F.array(*[F.lit(int(t)) for t in tree_ids])).alias("tree_index"),
                         F.lit(0).alias("node_id"))
     done = None
-    for _ in range(max_depth + 1):
+    while True:
         j = state.join(model, ["tree_index", "node_id"])
         v = F.element_at("_num", F.col("split_feature"))
         iv = F.element_at("_int", F.col("split_feature"))
         left = (F.when(F.col("decision_type") == "==", F.coalesce(F.array_contains("cat_set", iv), F.lit(False)))
                 .when(F.col("decision_type") == "<=", F.coalesce(v <= F.col("threshold"), F.lit(False)))
                 .otherwise(F.lit(False)))
-        nxt = F.when(F.col("split_feature").isNull(), F.col("right_child")).when(
-            left, F.col("left_child")).otherwise(F.col("right_child"))
-        j = j.withColumn("_next", F.when(F.col("left_child").isNull() & F.col("right_child").isNull(), None)
-                         .otherwise(nxt))
+        left = F.col("split_feature").isNotNull() & left
+        nxt = F.when(left & F.col("_left_child"), F.col("left_child")).when(
+            ~left & F.col("_right_child"), F.col("right_child"))
+        j = materialize(j.select(id_col, "_num", "_int", "tree_index", "node_id", nxt.alias("_next")))
         leaf = j.where(F.col("_next").isNull()).select(id_col, "tree_index", F.col("node_id").alias("leaf_node"))
         done = leaf if done is None else done.unionByName(leaf)
         state = j.where(F.col("_next").isNotNull()).select(id_col, "_num", "_int", "tree_index",

@@ -128,7 +128,7 @@ def tfidf_top_terms(spark: SparkSession, base: str, max_features: int = 100) ->
 
 
 TFIDF_TOP_TERMS_SQL = """
-WITH terms AS (SELECT imp_id, unnest(regexp_extract_all(lower(coalesce(m_1, '0')), '[A-Za-z0-9_]{2,}')) AS term
+WITH terms AS (SELECT imp_id, unnest(regexp_extract_all(lower(coalesce(m_1, '0')), '[\\p{L}\\p{N}_]{2,}')) AS term
                FROM impressions),
 tf AS (SELECT imp_id, term, count(*) AS tf FROM terms GROUP BY ALL),
 st AS (SELECT term, sum(tf) AS total, count(*) AS df FROM tf GROUP BY term),

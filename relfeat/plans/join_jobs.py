@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from relfeat.operators import aggregates, joins, temporal
 from relfeat.sources import tables as src
 
+log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return src.read_table(spark, base, name)
@@ -40,6 +43,7 @@ FROM impressions i LEFT JOIN ad_catalog a ON a.c_02 = i.c_02 LEFT JOIN advertise
 
 def profile_lookup_join(spark: SparkSession, base: str) -> DataFrame:
     """Each impression with one profile row of its user and the number of profile rows the user has."""
+    log.info("%d users have more than one profile row", users_with_repeated_profiles(spark, base).count())
     one = joins.one_per_key(_read(spark, base, "user_profiles"), "c_01", "n_profiles")
     out = _read(spark, base, "impressions").select("imp_id", "c_01").join(one, "c_01", "left")
     return out.select("imp_id", F.coalesce("n_profiles", F.lit(0)).cast("int").alias("n_profiles"),

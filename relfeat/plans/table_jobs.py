@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from relfeat import roles
 from relfeat.functions import scalars
 from relfeat.operators import aggregates, clean
+from relfeat.session import work_path
 from relfeat.sources import tables as src
 
+log = logging.getLogger(__name__)
+
 IMP_CATS = ["c_01", "c_02", "c_03", "c_04"]
 IMP_NUMS = ["n_1", "n_2", "n_3"]
 
@@ -31,7 +35,9 @@ def load_typed_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_labels(spark: SparkSession, base: str) -> DataFrame:
     """Every impression with its (deduplicated) label; null for test and unlabelled rows."""
-    return src.attach_labels(_read(spark, base, "impressions"), _read(spark, base, "impression_labels"))
+    out = src.attach_labels(_read(spark, base, "impressions"), _read(spark, base, "impression_labels"))
+    log.info("%d train impressions have no label", src.unlabelled_train_count(out))
+    return out
 
 
 ATTACH_LABELS_SQL = """
@@ -106,7 +112,11 @@ FROM (SELECT DISTINCT * FROM user_actions) WHERE c_01 IS NOT NULL GROUP BY c_01
 
 def frequency_encode(spark: SparkSession, base: str) -> DataFrame:
     """Per impression: how many impressions share each of its four category values."""
-    encoded, _ = aggregates.frequency_encode(_read(spark, base, "impressions"), IMP_CATS)
+    encoded, counts = aggregates.frequency_encode(_read(spark, base, "impressions"), IMP_CATS)
+    folder = work_path(spark, "frequency-counts")
+    for column, table in counts.items():
+        table.write.parquet(f"{folder}/{column}")
+    log.info("counts of category values are kept in %s, for frequency_apply", folder)
     return encoded
 
 

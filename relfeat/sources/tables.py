@@ -53,7 +53,14 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of ``base`` with its declared schema."""
+    """Read one table of ``base``; fails if its files lack a declared column or hold another type."""
+    stored, declared = spark.read.parquet(table_path(base, name)), spark.createDataFrame([], SCHEMAS[name]).schema
+    types = {f.name: f.dataType.simpleString().replace("timestamp_ntz", "timestamp") for f in stored.schema.fields}
+    for field in declared.fields:
+        if field.name not in types:
+            raise ValueError(f"{name}.{field.name} is declared but missing")
+        if types[field.name] != field.dataType.simpleString():
+            raise TypeError(f"{name}.{field.name} is declared {field.dataType.simpleString()} but stored as {types[field.name]}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
