@@ -9,7 +9,6 @@ are enough, whatever the length of the texts.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
