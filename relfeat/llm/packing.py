@@ -10,7 +10,6 @@ very last sequence has padding.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -26,7 +25,9 @@ from relfeat.session import work_path
 
 CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 200
-FINAL_SIGN = re.compile(r"(?<=[a-z])[.,](?= |$)")
+WORDS_AT_ONCE = 200
+SIGNS = ".,;:!?%&*$#|<>()[]-"  # no apostrophe: tokenizers treat some endings behind one as words
+WORD_END = "</w>"
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -34,13 +35,17 @@ class WordEncoder:
     """Token ids as packed bytes, for tokenizers that ignore case and white space and keep letters and signs apart.
 
     Such a tokenizer gives a text the tokens of its words and signs in a row, so each word is
-    encoded once while it stays in a cache of bounded size.
+    encoded once while it stays in a cache of bounded size, and a word with signs behind it is put
+    together from both.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
@@ -48,17 +53,43 @@ class WordEncoder:
         last = np.array([end], self.kind).tobytes()
         out = []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [FINAL_SIGN.sub(r" \g<0>", t.encode("utf-8", "replace").lower().decode().replace("\n", " ")).split(" ")
+            some = [t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ")
                     for t in texts[first:first + TEXTS_AT_ONCE]]
-            new = {w for words in some for w in words if w not in self.known}
+            words = set().union(*some)
+            new = words.difference(self.known)
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, set().union(*some)
-            ordered = list(new)
-            for w, e in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, self.kind).tobytes()
+                self.known, new = {}, words
+            self._learn(new)
             out += [b"".join(map(self.known.__getitem__, words)) + last for words in some]
         return out
 
+    def _learn(self, words: set[str]) -> None:
+        """Adds ``words`` to the known ones."""
+        signed = {w: stem for w in words if not w.isalpha() and (stem := w.rstrip(SIGNS)).isalpha()}
+        parts = set(signed.values()).union(w[len(stem):] for w, stem in signed.items())
+        plain = parts.union(words.difference(signed)).difference(self.known)
+        letters = [w for w in plain if w.isalpha()]
+        for i in range(0, len(letters), WORDS_AT_ONCE):
+            self._learn_letters(letters[i:i + WORDS_AT_ONCE])
+        self._learn_singly([w for w in plain if not w.isalpha()])
+        for w, stem in signed.items():
+            self.known[w] = self.known[stem] + self.known[w[len(stem):]]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encodes words of letters in one go and cuts the ids behind each token that ends a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, self.kind)
+        stops = (np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize
+        if len(stops) != len(words):  # the tokenizer marks no ends, or splits a word at a composed letter
+            return self._learn_singly(words)
+        packed, start = ids.tobytes(), 0
+        for w, stop in zip(words, stops.tolist()):
+            self.known[w] = packed[start:stop]
+            start = stop
+
+    def _learn_singly(self, words: list[str]) -> None:
+        for w, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[w] = np.array(e.ids, self.kind).tobytes()
+
 
 @cache
 def _encoder(path: str) -> WordEncoder:
