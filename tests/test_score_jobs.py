@@ -76,15 +76,6 @@ def test_leaf_features_match_walker(spark, odd):
     assert got == want
 
 
-def test_join_routing_equals_expressions(spark, odd):
-    from relfeat.operators import trees
-    from relfeat.sources.tables import read_table
-    imp, nodes = read_table(spark, odd, "impressions"), read_table(spark, odd, "tree_nodes")
-    a = trees.leaf_features(imp, nodes, 2)
-    b = trees.leaves_by_join(imp, nodes, 2)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_blend(spark, sf001):
     out = {(r.imp_id, r.blend_w): r.score for r in sc.blend_scores(spark, sf001).collect()}
     a = {r.imp_id: r.score for r in sc.tree_ensemble_score(spark, sf001, 1).collect()}
