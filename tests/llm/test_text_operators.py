@@ -70,7 +70,8 @@ def test_packing_gives_back_all_tokens(docs, texts):
         assert [i for _, ids in sorted(got[doc]) for i in ids] == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
-@pytest.mark.parametrize("text", ["A.B, c.. d. It's 3.5, 10.\n\n x,y", "ÀÉ. ΣΑΣ. don't, 'll", "\t a b . ,"])
+@pytest.mark.parametrize("text", ["A.B, c.. d. It's 3.5, 10.\n\n x,y", "ÀÉ. ΣΑΣ. don't, 'll", "\t a b . ,",
+                                  "a\x1cb. क़क x", "İstanbul. ab½. éx!", "", "a.b,c ab12%%% (x) --"])
 def test_words_have_the_tokens_of_the_text(text):
     encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     ids = np.frombuffer(encoder.encode([text], 2)[0], encoder.kind).tolist()
