@@ -1,13 +1,17 @@
 """Benchmark decontamination by template canonicalisation.
 
 Numbers, units and names are replaced with typed placeholders, so that a question keeps its
-template when someone changes its figures.  Windows of five template words are hash-joined with those
-of the benchmark.  A text that holds most windows of an item is a hit if its slots are consistent: what
-stands in place of a value of the item must be the same wherever that value occurs.
+template when someone changes its figures.  Names are told by their capitals, so a second form of the
+template leaves them as words, for texts in other letter case.  Windows of five template words are hash-joined with
+those of the benchmark.  A text that holds most windows of an item is a hit if its slots are
+consistent: what stands in place of a value of the item must be the same wherever that value occurs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,38 +26,54 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "t", "l", "ml", "s", "min", "h"
 
 
 def template_windows(text: Column, values: bool = False) -> Column:
-    """Hashes of the windows of a text's template.
+    """Hashes of the windows of a text's template, in two forms.
 
-    With ``values`` they are structs of that hash ``h``, the hashes of the single words (``raw``) and whether
-    each is a ``slot``.  A window needs three ordinary words; placeholders alone would match anything.
+    In the plain form only numbers and units are slots, and letter case does not matter; in the other, capitalised words are
+    slots too.  Windows without such words are the same in both and listed once.  With ``values`` they are structs of that
+    hash ``h``, the position ``at`` of the first word, the hashes of the single words (``raw``), whether each is a ``slot``,
+    and the ``forms`` (whether plain) that the window belongs to.  A window needs three ordinary words; placeholders
+    alone would match anything.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
     def typed(words: Column) -> Column:
-        """Per word: hash of its template form, of the word itself, and whether it is a slot."""
+        """Per word: hash of its plain form, and whether it is a slot or a name; for values, also its own hash and position."""
         number = lambda w: (w >= "0") & (w < ":")
         pairs = F.arrays_zip(words.alias("w"), F.concat(F.array(F.lit("")), words).alias("before"))
 
         def form(p: Column) -> Column:
-            w, low = p["w"], F.lower(p["w"])
-            return (F.when(number(w), F.lit("<number>"))
-                    .when(number(p["before"]) & low.isin(*UNITS), F.lit("<unit>"))
-                    .when(F.substring(w, 1, 1) != F.substring(low, 1, 1), F.lit("<name>")).otherwise(low))
+            low = F.lower(p["w"])
+            return (F.when(number(p["w"]), F.lit("<number>"))
+                    .when(number(p["before"]) & low.isin(*UNITS), F.lit("<unit>")).otherwise(low))
+
+        def word(p: Column, i: Column) -> Column:
+            return bind(form(p), lambda f: F.struct(
+                F.xxhash64(f).alias("t"), f.startswith("<").alias("s"),
+                (~f.startswith("<") & (F.substring(p["w"], 1, 1) != F.substring(f, 1, 1))).alias("name"),
+                *([F.xxhash64(F.lower(p["w"])).alias("r"), i.alias("i")] if values else [])))
 
-        return F.transform(F.slice(pairs, 1, F.greatest(F.size(words), F.lit(0))), lambda p: bind(form(p), lambda f: F.struct(
-            F.xxhash64(f).alias("t"), f.startswith("<").alias("s"), *([F.xxhash64(F.lower(p["w"])).alias("r")] if values else []))))
+        return F.transform(F.slice(pairs, 1, F.greatest(F.size(words), F.lit(0))), word)
 
     def windows(typed: Column) -> Column:
         names = [f"k{j}" for j in range(WINDOW)]
         zipped = F.arrays_zip(*(following(typed, j).alias(n) for j, n in enumerate(names)))
         whole = F.slice(zipped, 1, F.greatest(F.size(typed) - WINDOW + 1, F.lit(0)))
-        slots = lambda z: sum((z[n]["s"].cast("int") for n in names[1:]), z[names[0]]["s"].cast("int"))
-        def window(z: Column) -> Column:
-            h = F.xxhash64(*(z[n]["t"] for n in names))
-            return h if not values else F.struct(h.alias("h"), F.array(*(z[n]["r"] for n in names)).alias("raw"),
-                                                 F.array(*(z[n]["s"] for n in names)).alias("slot"))
-
-        return F.transform(F.filter(whole, lambda z: slots(z) <= WINDOW - 3), window)
+        count = lambda z, *kinds: sum((z[n][k].cast("int") for n in names for k in kinds), F.lit(0))
+        named = lambda z: reduce(or_, (z[n]["name"] for n in names))
+
+        def window(z: Column, plain: bool) -> Column:
+            h = F.xxhash64(*(z[n]["t"] if plain else F.when(z[n]["name"], F.xxhash64(F.lit("<name>"))).otherwise(z[n]["t"])
+                             for n in names))
+            if not values:
+                return h
+            forms = F.when(named(z), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
+            return F.struct(h.alias("h"), z[names[0]]["i"].alias("at"), F.array(*(z[n]["r"] for n in names)).alias("raw"),
+                            F.array(*(z[n]["s"] if plain else z[n]["s"] | z[n]["name"] for n in names)).alias("slot"),
+                            (forms if plain else F.array(F.lit(False))).alias("forms"))
+
+        return F.concat(
+            F.transform(F.filter(whole, lambda z: count(z, "s") <= WINDOW - 3), lambda z: window(z, True)),
+            F.transform(F.filter(whole, lambda z: named(z) & (count(z, "s", "name") <= WINDOW - 3)), lambda z: window(z, False)))
 
     return bind(bind(words, typed), windows)
 
@@ -61,31 +81,44 @@ def template_windows(text: Column, values: bool = False) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_share: float = 0.8, min_consistent: float = 0.8) -> DataFrame:
     """Texts that hold items of a benchmark: doc_id, item_id, share, consistency and verbatim.
 
-    ``share`` is the part of the item's distinct template windows that the text holds,
-    ``consistency`` the part of its slots whose values correspond one to one, and ``verbatim`` tells whether every
-    value of the item occurs in its place.  Items with fewer than ``WINDOW`` words, or only placeholders, cannot be matched.
-    Null and empty texts match nothing.  Rows that repeat a doc_id count as one text, and rows
-    that repeat an item_id as one item.  Other columns are neither read nor returned.
+    ``share`` is the part of the item's distinct template windows that the text holds, in the form that finds more.
+    ``consistency`` is the part of the item's slots whose values correspond one to one, and
+    ``verbatim`` tells whether every value of the item occurs in its place (where
+    only the plain form finds the item, whether all its windows are there).  Items with fewer than ``WINDOW`` words, or
+    only placeholders, cannot be matched.  Null and empty texts match nothing.  Rows that repeat a doc_id count as one
+    text, and rows that repeat an item_id as one item.  Other columns are neither read nor returned.
     """
     items = materialize(benchmark.select("item_id", F.explode(template_windows(F.col("text"), values=True)).alias("x")).select(
-        "item_id", "x.h", F.col("x.raw").alias("item_raw"), "x.slot").dropDuplicates(["item_id", "h"]))
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
-    hits = docs.select("doc_id", F.explode(template_windows(F.col("text"))).alias("h")).join(_small(items.select("item_id", "h")), "h")
-    shares = materialize(hits.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("n")).join(sizes, "item_id").filter(
-        F.col("n") >= min_share * F.col("windows")).select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share")))
+        "item_id", "x.h", F.col("x.at").alias("item_at"), F.col("x.raw").alias("item_raw"), "x.slot",
+        F.explode("x.forms").alias("plain")).dropDuplicates(["item_id", "plain", "h", "item_at"]))
+    sizes = items.groupBy("item_id", "plain").agg(
+        F.count_distinct("h").alias("windows"), (F.max("item_at") + WINDOW).alias("length"))
+    hits = docs.select("doc_id", F.explode(template_windows(F.col("text"))).alias("h")).join(
+        _small(items.select("item_id", "plain", "h").distinct()), "h")
+    enough = F.col("n") >= min_share * F.col("windows")
+    shares = materialize(hits.groupBy("doc_id", "item_id", "plain").agg(F.count_distinct("h").alias("n")).join(
+        sizes, ["item_id", "plain"]).filter(enough).select(
+        "doc_id", "item_id", "plain", "windows", "length", (F.col("n") / F.col("windows")).alias("share")))
 
     # A second look at the texts that were hit, for the values in their slots.
     texts = docs.select("doc_id", "text").join(_small(shares.select("doc_id").distinct()), "doc_id", "left_semi")
-    filled = texts.select("doc_id", F.explode(template_windows(F.col("text"), values=True)).alias("x")).select(
-        "doc_id", "x.h", "x.raw").join(_small(items), "h").join(shares, ["doc_id", "item_id"])
-    counts = filled.select("doc_id", "item_id", F.explode(F.arrays_zip("slot", "item_raw", "raw")).alias("p")).filter(
-        "p.slot").groupBy("doc_id", "item_id", "p.item_raw", "p.raw").agg(F.count(F.lit(1)).alias("n"))
-    agreement = counts.groupBy("doc_id", "item_id", "item_raw").agg(
+    places = [F.lit(0)]
+    filled = materialize(texts.select("doc_id", F.explode(template_windows(F.col("text"), values=True)).alias("x")).select(
+        "doc_id", "x.h", "x.raw", "x.at").join(_small(items), "h").join(shares, ["doc_id", "item_id", "plain"]).select(
+        "doc_id", "item_id", "plain", "share", "windows", "h", "slot", "item_raw", "raw", F.explode(F.array(*(
+            F.struct(F.lit(k).alias("grid"), p.cast("long").alias("cell")) for k, p in enumerate(places)))).alias("place")))
+    key = ["doc_id", "item_id", "plain", "place"]
+    occurrences = filled.groupBy(*key, "share", "windows").agg(F.count_distinct("h").alias("n")).filter(enough)
+    counts = filled.select(*key, F.explode(F.arrays_zip("slot", "item_raw", "raw")).alias("p")).filter(
+        "p.slot").groupBy(*key, "p.item_raw", "p.raw").agg(F.count(F.lit(1)).alias("n"))
+    agreement = counts.groupBy(*key, "item_raw").agg(
         F.max("n").alias("most"), F.sum("n").alias("all"), F.max(F.col("item_raw") == F.col("raw")).alias("same")).groupBy(
-        "doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistency"), F.min("same").alias("verbatim"))
-    return shares.join(agreement, ["doc_id", "item_id"], "left").select(
-        "doc_id", "item_id", "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-        F.coalesce("verbatim", F.lit(True)).alias("verbatim")).filter(F.col("consistency") >= min_consistent)
+        *key).agg((F.sum("most") / F.sum("all")).alias("consistency"), F.min("same").alias("same"))
+    return occurrences.join(agreement, key, "left").withColumns({
+        "consistency": F.coalesce("consistency", F.lit(1.0)),
+        "verbatim": F.coalesce("same", F.lit(True)) & (~F.col("plain") | (F.col("n") == F.col("windows")))}).filter(
+        F.col("consistency") >= min_consistent).groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.max("consistency").alias("consistency"), F.max("verbatim").alias("verbatim"))
 
 
 def _small(rows: DataFrame) -> DataFrame:

@@ -161,6 +161,16 @@ def test_decontamination_finds_changed_values(spark):
     assert out[1].verbatim and not out[2].verbatim and out[2].consistency == 1
 
 
+ITEM = ("If Anna buys 12 apples for 3 dollars each and gives 12 apples to her brother then how much money did Anna "
+        "spend on all of these apples in the end")
+
+
+def test_decontamination_ignores_letter_case(spark):
+    table = spark.createDataFrame([(1, ITEM.upper()), (2, ITEM.lower()), (3, made_up(1)[0].upper())], "doc_id long, text string")
+    out = {r.doc_id: r for r in decontaminate.contaminated(table, spark.createDataFrame([(1, ITEM)], "item_id long, text string")).collect()}
+    assert set(out) == {1, 2} and out[1].verbatim and out[2].verbatim
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "A scene."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi ann"), (1, 3, "ann", None), (1, 2, "bob", "Hi ann"),
              (2, None, None, "nobody"), (1, 600, "ann", "later")]
