@@ -3,7 +3,7 @@
 Numbers, units and names are replaced with typed placeholders, so that a question keeps its
 template when someone changes its figures.  Names are told by their capitals, so a second form of the
 template leaves them as words, for texts in other letter case.  Windows of five template words are hash-joined with
-those of the benchmark.  A text that holds most windows of an item is a hit if its slots are
+those of the benchmark.  A text that holds most windows of an item is a hit if the slots of one occurrence are
 consistent: what stands in place of a value of the item must be the same wherever that value occurs.
 """
 
@@ -82,8 +82,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_share: float = 0.
     """Texts that hold items of a benchmark: doc_id, item_id, share, consistency and verbatim.
 
     ``share`` is the part of the item's distinct template windows that the text holds, in the form that finds more.
-    ``consistency`` is the part of the item's slots whose values correspond one to one, and
-    ``verbatim`` tells whether every value of the item occurs in its place (where
+    ``consistency`` is the part of the item's slots whose values correspond one to one, in the text's best occurrence of the
+    item, and ``verbatim`` tells whether every value of the item occurs in its place in an occurrence (where
     only the plain form finds the item, whether all its windows are there).  Items with fewer than ``WINDOW`` words, or
     only placeholders, cannot be matched.  Null and empty texts match nothing.  Rows that repeat a doc_id count as one
     text, and rows that repeat an item_id as one item.  Other columns are neither read nor returned.
@@ -100,9 +100,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_share: float = 0.
         sizes, ["item_id", "plain"]).filter(enough).select(
         "doc_id", "item_id", "plain", "windows", "length", (F.col("n") / F.col("windows")).alias("share")))
 
-    # A second look at the texts that were hit, for the values in their slots.
+    # A second look at the texts that were hit, for the values in their slots.  An occurrence is what starts at the same
+    # word; or, if words were put in or left out, within the item's length (a cell of that width never holds two whole
+    # copies, and of two grids half a cell apart one does not cut the copy); or else the text as a whole.
     texts = docs.select("doc_id", "text").join(_small(shares.select("doc_id").distinct()), "doc_id", "left_semi")
-    places = [F.lit(0)]
+    start, length = F.col("at") - F.col("item_at"), F.col("length")
+    places = [start, F.floor(start / length), F.floor(start / length + 0.5), F.lit(0)]
     filled = materialize(texts.select("doc_id", F.explode(template_windows(F.col("text"), values=True)).alias("x")).select(
         "doc_id", "x.h", "x.raw", "x.at").join(_small(items), "h").join(shares, ["doc_id", "item_id", "plain"]).select(
         "doc_id", "item_id", "plain", "share", "windows", "h", "slot", "item_raw", "raw", F.explode(F.array(*(

@@ -171,6 +171,17 @@ def test_decontamination_ignores_letter_case(spark):
     assert set(out) == {1, 2} and out[1].verbatim and out[2].verbatim
 
 
+def test_decontamination_judges_each_occurrence(spark):
+    variants = [ITEM.replace("12", str(n)).replace("3 d", f"{n + 1} d").replace("Anna", name)
+                for n, name in ((15, "Maria"), (27, "Olga"), (31, "Paul"))]
+    longer = ITEM.replace("each and", "each one and")
+    rows = [(1, " ".join([ITEM, *variants])), (2, "\n".join(variants)), (3, f"{variants[0]} {longer} {variants[1]}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: r for r in decontaminate.contaminated(table, spark.createDataFrame([(1, ITEM)], "item_id long, text string")).collect()}
+    assert set(out) == {1, 2, 3} and all(r.consistency == 1 for r in out.values())
+    assert out[1].verbatim and not out[2].verbatim
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "A scene."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi ann"), (1, 3, "ann", None), (1, 2, "bob", "Hi ann"),
              (2, None, None, "nobody"), (1, 600, "ann", "later")]
