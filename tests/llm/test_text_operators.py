@@ -55,6 +55,14 @@ def test_line_dedup_keeps_first_occurrence(spark):
     assert out[0].removed[0].kept_doc_id == 1 and out[0].removed[0].kept_start == 0
 
 
+def test_line_dedup_finds_passages_of_short_units(spark):
+    verse = "Red sun.\nCold sea!\nNo wind, no sail.\nWe wait."
+    rows = [(1, f"First of all. {verse}\nGone."), (2, f"Hm. Well. {verse} Yes"), (3, verse.upper()), (4, "Ho! " * 40), (5, "Ho! " * 40)]
+    out = {r.doc_id: r.text.strip() for r in line_dedup.remove_repeated_units(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {2: "Hm. Well. Yes", 3: "", 4: "Ho! " * 4 + "Ho!", 5: ""}
+
+
 def test_packing_gives_back_all_tokens(docs, texts):
     from tokenizers import Tokenizer
 
