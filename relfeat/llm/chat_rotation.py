@@ -18,8 +18,9 @@ def rotate_perspectives(turns: DataFrame, *, section: int = 512) -> DataFrame:
     ``turns`` has conv_id, turn, role (the speaker's name) and text.  ``trained`` lists the
     spans of ``text`` (code points, end exclusive) that the assistant learns: its words and the mark
     that ends its turn.  Speaker ``system`` sets the scene in every rendering and is no
-    participant.  Dialogues are cut into sections of ``section`` turn numbers, so that an endless
-    one never meets in one task; a speaker gets a rendering of each section they speak in.
+    participant.  Dialogues are cut into sections of ``section`` turn numbers, so that the turns of an endless
+    one never meet in one task.  Every participant gets a rendering of every section, also of those in
+    which they are silent, and a section begins with what ``system`` said in earlier ones.
 
     A null speaker appears as the user ``unknown`` and gets no rendering.  Turns with the
     same number are ordered by speaker and text; those without a number form a section of
@@ -30,9 +31,13 @@ def rotate_perspectives(turns: DataFrame, *, section: int = 512) -> DataFrame:
     said = F.struct("turn", F.col("role").alias("name"), F.coalesce("text", F.lit("")).alias("text"))
     dialogues = turns.select("conv_id", part, said.alias("said")).groupBy("conv_id", "section").agg(
         F.array_sort(F.collect_set("said")).alias("said"))
-    speakers = F.array_distinct(F.filter(F.transform("said", lambda s: s["name"]),
-                                         lambda n: n.isNotNull() & (n != "system")))
-    views = dialogues.select("conv_id", "section", "said", F.explode(speakers).alias("speaker"))
+    is_system = F.col("role") == "system"
+    casts = turns.groupBy(F.col("conv_id").alias("of")).agg(
+        F.collect_set(F.when(~is_system, F.col("role"))).alias("speakers"),
+        F.array_sort(F.collect_set(F.when(is_system & F.col("turn").isNotNull(), said))).alias("scene"))
+    earlier = F.filter("scene", lambda s: F.col("section").isNull() | (F.floor(s["turn"] / section) < F.col("section")))
+    views = dialogues.join(casts, F.col("conv_id").eqNullSafe(F.col("of"))).select(
+        "conv_id", "section", F.concat(earlier, "said").alias("said"), F.explode("speakers").alias("speaker"))
 
     def opening(s: Column) -> Column:
         name = F.coalesce(s["name"], F.lit("unknown"))

@@ -196,10 +196,22 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     out = chat_rotation.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     got = {(r.conv_id, r.section, r.speaker): [r.text[s.start:s.end] for s in r.trained] for r in out}
     end = chat_rotation.TURN_END
-    assert got == {(1, 0, "ann"): ["Hello" + end, end], (1, 0, "bob"): ["Hi ann" + end], (1, 1, "ann"): ["later" + end]}
+    assert got == {(1, 0, "ann"): ["Hello" + end, end], (1, 0, "bob"): ["Hi ann" + end], (1, 1, "ann"): ["later" + end],
+                   (1, 1, "bob"): []}
     assert all("user name=" + r.speaker not in r.text for r in out)
 
 
+def test_every_section_has_its_scene_and_all_participants(spark):
+    turns = [(1, 0, "system", "A scene."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi"), (1, 3, "system", "It rains."), (1, 4, "cat", "Oh"),
+             (1, 5, "system", "Night."), (None, 0, "ann", "x")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    out = {(r.conv_id, r.section, r.speaker): r.text for r in chat_rotation.rotate_perspectives(table, section=2).collect()}
+    assert set(out) == {(1, s, who) for s in range(3) for who in ("ann", "bob", "cat")} | {(None, 0, "ann")}
+    turn = lambda who, words: f"{chat_rotation.TURN_START}{who}\n{words}{chat_rotation.TURN_END}"
+    assert out[1, 1, "ann"] == turn("system", "A scene.") + turn("user name=bob", "Hi") + turn("system", "It rains.")
+    assert out[1, 2, "cat"] == "".join([turn("system", "A scene."), turn("system", "It rains."), turn("assistant", "Oh"), turn("system", "Night.")])
+
+
 def test_fingerprints_and_components(docs, texts):
     import xxhash
 
