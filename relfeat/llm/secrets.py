@@ -19,7 +19,10 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Weak candidates, by the part of a credential that they may be.
 USER = r"""(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""
-OPAQUE = r"(?<![A-Za-z0-9+/])(?=[a-z+/]*[A-Z0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
+# Long runs that mix at least two of lower case, upper case and digits, or that have the length of a secret access key.
+OPAQUE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?:(?=[A-Z0-9+/_-]*[a-z])(?=[a-z+/_-]*[A-Z0-9])"
+          r"|(?=[A-Z+/_-]*[0-9])(?=[0-9+/_-]*[A-Z]))[A-Za-z0-9+/_-]++={0,2}"
+          r"|(?<![A-Za-z0-9+/])(?=[a-z+/]*[A-Z0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
 ADDRESS = (r"""(?:https?|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)[:a-z]*://[^\x20\x09-\x0D"'<>]+"""
            r"|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])")
 # Kinds in the order in which spans with the same start are listed, with the part that each plays.
@@ -77,9 +80,13 @@ def find_secrets(docs: DataFrame, *, scope: int = 300) -> DataFrame:
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     stored = work_path(spark, "secret-spans")
+    # An opaque token that is part of a strong span, such as an access key, is no secret besides it.
+    opaque = list(KINDS).index("opaque")
+    apart = lambda w: (w["rank"] != opaque) | ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
     docs.select("doc_id", F.xxhash64("text").alias("version"),
                 F.concat(*(spans_of(text, k) for k in STRONG)).alias("strong"),
-                F.concat(*(spans_of(text, k) for k in NEEDS)).alias("weak")).write.parquet(stored)
+                F.concat(*(spans_of(text, k) for k in NEEDS)).alias("weak")).withColumn(
+        "weak", F.filter("weak", apart)).write.parquet(stored)
     found = spark.read.parquet(stored)
 
     # Interval join: parts meet in cells as wide as the scope, then by their distance. A cell

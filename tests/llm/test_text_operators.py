@@ -242,6 +242,19 @@ def test_secrets_and_links(spark):
     assert clean[1] == "\u0001[secret] é [secret] then [secret]" and clean[2] == rows[1][1] and clean[4] is None
 
 
+def test_opaque_secrets_of_any_length(spark):
+    rng = random.Random(2)  # the keys are made up
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_"
+    keys = ["aB3" + "".join(rng.choice(signs) for _ in range(n - 4)) + "Z" for n in (20, 32, 39, 40, 44, 64, 86)] + ["aB3+/" * 8 + "xyz="]
+    rows = [(i, f"login: ann then {k} end") for i, k in enumerate(keys)] + [(100 + i, f"only {k} end") for i, k in enumerate(keys)]
+    rows += [(200, "login: ann reads internationalization-of-everything"), (201, f"login: ann AKIA{'A1' * 8}")]
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:len(keys)]:
+        assert clean[i] == "[secret] then [secret] end"
+    assert all(clean[i] == text for i, text in rows[len(keys):-1])
+    assert clean[201] == "login: ann [secret]"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
