@@ -1,4 +1,4 @@
-"""Perplexity under an interpolated modified Kneser-Ney bigram model of the corpus itself.
+"""Perplexity under an interpolated modified Kneser-Ney trigram model of the corpus itself.
 
 The model is counted in Spark and written as sorted arrays to the shared checkpoint folder,
 one file per shard.  Workers map the files into memory and look up only what their texts
@@ -6,7 +6,9 @@ need, so neither the driver nor a worker ever holds the whole model.
 
 Words are numbered by the order of their hashes.  A pair of words is one number, made of
 both.  Pairs are dealt to shards by their first word, which keeps a word's continuations
-together; those of very frequent words are spread over all shards.
+together; those of very frequent words are spread over all shards.  Triples are dealt by their
+first two words in the same way.  Only triples are counted as they occur; a pair counts
+the different words before it, and a word those before it.
 """
 
 from __future__ import annotations
@@ -96,6 +98,27 @@ class Shards:
         return (first * 0x9E3779B1 + np.where(spread, second * 0x85EBCA77, 0) >> 7) % self.n
 
 
+    def of_triples(self, pairs: np.ndarray, third: np.ndarray, size: int) -> np.ndarray:
+        spread = self.spreads(pairs, size)
+        return ((pairs % size) * 0x9E3779B1 + (pairs // size) * 0xC2B2AE3D + np.where(spread, third * 0x85EBCA77, 0) >> 7) % self.n
+
+    def spreads(self, pairs: np.ndarray, size: int) -> np.ndarray:
+        """Whether triples that begin with the pair are spread over all shards: if both words are very frequent."""
+        return np.isin(pairs // size, self.frequent) & np.isin(pairs % size, self.frequent)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers byte by byte: the upper bytes are nearly all zero and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _numbers(column: pa.ChunkedArray, kind: str, steps: bool = False) -> np.ndarray:
+    """All numbers of a column of ``_planes``; with ``steps``, these are the differences of each row's numbers."""
+    rows = (np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+            for x in column)
+    return np.concatenate([np.cumsum(x) if steps else x for x in rows])
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -180,37 +203,47 @@ def _before(of: np.ndarray, texts: list[list[bytes]], end: int) -> np.ndarray:
     return out
 
 
-def _count_pairs(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
-    """Counts of word pairs, written as one sorted array per shard.
+FACTS = ["total", "n1", "n2", "n3", "n4", "n5"]
+
+
+def _facts(n: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+    """Per context, whose continuations begin ``at``: the sum of their counts, and how many count 1, 2, 3, 4, and more."""
+    return {"total": np.add.reduceat(n, at),
+            **{f"n{k}": np.add.reduceat(((n == k) if k < 5 else (n > 4)).astype(np.int64), at) for k in range(1, 6)}}
 
-    Returns what the model needs to know of each word ``id``: as the first of a pair, how many pairs occur
-    once, twice, three, four and more times (n1 to n5); as the second, how many words it follows.
+
+def _count_triples(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
+    """Counts of word triples, written as sorted arrays per shard.
+
+    A triple is stored as the place of its first two words among the shard's contexts, and its last word, in one number.
+    Returns two kinds of rows: packed counts of the different words before each pair, by the ``shard`` of the pair; and
+    facts of contexts (``id``) that are spread over shards, and of all contexts together (-1).
     """
     size = int(words.starts[-1])
 
-    def packed(part: np.ndarray, pairs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((pairs, part))
-        part, pairs, n = part[order], pairs[order], n[order]
-        cuts = np.searchsorted(part, np.arange(shards.n + 1))
-        for s in np.unique(part):
-            a, b = cuts[s], cuts[s + 1]
-            # Differences of sorted numbers, byte by byte: the upper bytes are nearly all zero and compress well.
-            steps = np.diff(pairs[a:b], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([int(s)], pa.int32()), pa.array([steps]),
-                                              pa.array([n[a:b].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()])],
-                                             ["shard", "pairs", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, held, n_held = _encoder(words), [], 0
         end = int(words.find(_digests([END]))[0][0])
 
         def out() -> Iterator[pa.RecordBatch]:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            yield from packed(shards.of(pairs // size, pairs % size), pairs, n)
+            pairs, third = (np.concatenate(x) for x in zip(*held))
+            part = shards.of_triples(pairs, third, size)
+            order = np.lexsort((third, pairs, part))
+            part, pairs, third = part[order], pairs[order], third[order]
+            at = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(third, prepend=-1) != 0))
+            n = np.diff(at, append=len(pairs)).astype("<u4")
+            part, pairs, third = part[at], pairs[at], third[at]
+            cuts = np.searchsorted(part, np.arange(shards.n + 1))
+            for s in np.unique(part):
+                here = slice(cuts[s], cuts[s + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(s)], pa.int32()), pa.array([_planes(np.diff(pairs[here], prepend=0))]),
+                     pa.array([_planes(third[here])]), pa.array([_planes(n[here])])], ["shard", "pairs", "third", "n"])
 
         for _, some in _some_texts(batches):
             ids = (places := encoder.places(some), encoder.ids[places])[1]
-            held.append(_before(ids, some, end) * size + ids)
+            before = _before(ids, some, end)
+            held.append((_before(before, some, end) * size + before, ids))
             n_held += len(ids)
             if n_held >= PAIRS_AT_ONCE:
                 yield from out()
@@ -220,10 +253,47 @@ def _count_pairs(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
 
     def merge(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        pairs = np.concatenate([np.cumsum(np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T).view(np.int64))
-                                for x in group["pairs"]])
-        n = np.concatenate([np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
-                            for x in group["n"]])
+        pairs, third, n = _numbers(group["pairs"], "<i8", True), _numbers(group["third"], "<i8"), _numbers(group["n"], "<u4")
+        order = np.lexsort((third, pairs))
+        pairs, third = pairs[order], third[order]
+        begins = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(third, prepend=-1) != 0))
+        pairs, third, n = pairs[begins], third[begins], np.add.reduceat(n[order].astype(np.int64), begins)
+        at = np.flatnonzero(np.diff(pairs, prepend=-1))
+        contexts, facts = pairs[at], _facts(n, at)
+        place = np.repeat(np.arange(len(at)), np.diff(at, append=len(pairs)))
+        _save(words.folder, f"triples-{shard}", triple=place * size + third, count=n.astype("<u4") if n.max() < 1 << 32 else n,
+              context=contexts, **{k: v.astype("<u4") if v.max() < 1 << 32 else v for k, v in facts.items()})
+
+        follow, counts = np.unique(pairs % size * size + third, return_counts=True)
+        part = shards.of(follow // size, follow % size)
+        order = np.argsort(part, kind="stable")
+        part, follow, counts = part[order], follow[order], counts[order].astype("<u4")
+        cuts = np.searchsorted(part, np.arange(shards.n + 1))
+        to = np.unique(part)
+        packs = pa.table({"shard": pa.array(to, pa.int32()),
+                          "pairs": pa.array([_planes(np.diff(follow[cuts[s]:cuts[s + 1]], prepend=0)) for s in to], pa.binary()),
+                          "n": pa.array([_planes(counts[cuts[s]:cuts[s + 1]]) for s in to], pa.binary())})
+        spread = shards.spreads(contexts, size)
+        known = pa.table({"id": np.append(contexts[spread], -1), **{k: np.append(v[spread], v.sum()) for k, v in facts.items()}})
+        whole = pa.schema([*packs.schema, *known.schema])
+        return pa.concat_tables([packs, known], promote_options="default").select(whole.names)
+
+    parts = texts.mapInArrow(run, "shard int, pairs binary, third binary, n binary")
+    return parts.groupBy("shard").applyInArrow(
+        merge, "shard int, pairs binary, n binary, id long, " + ", ".join(f"{c} long" for c in FACTS))
+
+
+def _count_pairs(parts: DataFrame, words: Words) -> DataFrame:
+    """Counts of the different words before each pair, written as one sorted array per shard.
+
+    Returns what the model needs to know of each word ``id``: as the first of a pair, the sum of these counts and how many
+    are one, two, three, four and more (n1 to n5); as the second, how many words it follows.
+    """
+    size = int(words.starts[-1])
+
+    def merge(group: pa.Table) -> pa.Table:
+        shard = group["shard"][0].as_py()
+        pairs, n = _numbers(group["pairs"], "<i8", True), _numbers(group["n"], "<u4")
         order = np.argsort(pairs, kind="stable")
         pairs = pairs[order]
         begins = np.flatnonzero(np.diff(pairs, prepend=-1))
@@ -231,18 +301,75 @@ def _count_pairs(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
         _save(words.folder, f"pairs-{shard}", pair=pairs, count=n.astype("<u4") if n.max() < 1 << 32 else n)
         first, second = pairs // size, pairs % size
         at = np.flatnonzero(np.diff(first, prepend=-1))
-        own = {f"n{k}": np.add.reduceat(((n == k) if k < 5 else (n > 4)).astype(np.int64), at) for k in range(1, 6)}
         after, follows = np.unique(second, return_counts=True)
         return pa.table({"id": np.concatenate([first[at], after]),
-                         **{k: np.concatenate([v, np.zeros(len(after), np.int64)]) for k, v in own.items()},
+                         **{k: np.concatenate([v, np.zeros(len(after), np.int64)]) for k, v in _facts(n, at).items()},
                          "follows": np.concatenate([np.zeros(len(at), np.int64), follows])})
 
-    parts = texts.mapInArrow(run, "shard int, pairs binary, n binary")
-    counted = parts.groupBy("shard").applyInArrow(
-        merge, "id long, n1 long, n2 long, n3 long, n4 long, n5 long, follows long")
+    counted = parts.groupBy("shard").applyInArrow(merge, "id long, " + ", ".join(f"{c} long" for c in [*FACTS, "follows"]))
     return counted.groupBy("id").agg(*(F.sum(c).alias(c) for c in counted.columns if c != "id"))
 
 
+def _store_spread(facts: DataFrame, folder: str) -> list[tuple[int, int]]:
+    """Writes the facts of contexts whose triples are spread over shards; returns each file's first context and number."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([(c, pa.int64()) for c in ["id", *FACTS]]))
+        if len(rows):
+            part = TaskContext.get().partitionId()
+            _save(folder, f"spread-{part}", context=rows["id"].to_numpy(), **{c: rows[c].to_numpy() for c in FACTS})
+            yield pa.RecordBatch.from_pylist([{"part": part, "first": rows["id"][0].as_py()}])
+
+    summed = facts.groupBy("id").agg(*(F.sum(c).alias(c) for c in FACTS))
+    files = summed.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, "part long, first long").collect()
+    return sorted((f["first"], f["part"]) for f in files)
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of numbers in a sorted array, and whether they are there."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
+@dataclass
+class Triples:
+    """The highest order of the model, as looked up by workers."""
+
+    folder: str
+    size: int
+    shards: Shards
+    spread: list[tuple[int, int]]
+    discounts: np.ndarray
+
+    def refine(self, pairs: np.ndarray, third: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probabilities of words after pairs of words (-1: unknown), given those after the second word alone."""
+        n, total, taken = (np.zeros(len(pairs), kind) for kind in (np.int64, np.int64, np.float64))
+
+        def note(here: np.ndarray, name: str, at: np.ndarray) -> None:
+            get = lambda c: _open(f"{self.folder}/{name}.{c}.npy")[at].astype(np.int64)
+            total[here] = get("total")
+            taken[here] = self.discounts[1] * get("n1") + self.discounts[2] * get("n2") + self.discounts[3] * (
+                get("n3") + get("n4") + get("n5"))
+
+        order = np.lexsort((third, pairs))  # neighbours lie close together in the files
+        order = order[pairs[order] >= 0]
+        shard, spread = self.shards.of_triples(pairs[order], third[order], self.size), self.shards.spreads(pairs[order], self.size)
+        for s in np.unique(shard):
+            if os.path.exists(f"{self.folder}/triples-{s}.context.npy"):
+                here, apart = order[shard == s], ~spread[shard == s]
+                at, hit = _find(_open(f"{self.folder}/triples-{s}.context.npy"), pairs[here])
+                note(here[hit & apart], f"triples-{s}", at[hit & apart])
+                here, at = here[hit], at[hit]
+                at, hit = _find(_open(f"{self.folder}/triples-{s}.triple.npy"), np.where(third[here] >= 0, at * self.size + third[here], -1))
+                n[here[hit]] = _open(f"{self.folder}/triples-{s}.count.npy")[at[hit]]
+        order = order[spread]
+        file = np.searchsorted(np.array([first for first, _ in self.spread], np.int64), pairs[order], "right") - 1
+        for k in np.unique(file[file >= 0]):
+            here, name = order[file == k], f"spread-{self.spread[k][1]}"
+            at, hit = _find(_open(f"{self.folder}/{name}.context.npy"), pairs[here])
+            note(here[hit], name, at[hit])
+        return np.where(total > 0, (n - self.discounts[np.minimum(n, 3)] + taken * lower) / np.maximum(total, 1), lower)
+
+
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What is taken off counts of 0, 1, 2, and 3 or more (Chen and Goodman, 1998)."""
     n1, n2, n3 = max(n1, 1), max(n2, 1), max(n3, 1)
@@ -267,6 +394,7 @@ def _store_weights(facts: DataFrame, words: Words) -> tuple[np.ndarray, float, l
             taken = pair[1] * rows["n1"].to_numpy() + pair[2] * rows["n2"].to_numpy() + pair[3] * sum(
                 rows[f"n{k}"].to_numpy() for k in (3, 4, 5))
             _save(words.folder, f"weights-{part}", taken=taken,
+                  total=rows["total"].to_numpy(),
                   alone=(follows - single[np.minimum(follows, 3)]) / sums["all"] + unseen)
             yield pa.RecordBatch.from_pylist([{"part": part, "first": rows["id"][0].as_py()}])
 
@@ -301,8 +429,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = spark.createDataFrame([(f[0], int(s)) for f, s in zip(words.files, words.starts)], "part long, start long").mapInArrow(
         _frequent(words.folder, total // (4 * n_shards)), "id long").collect()
     shards = Shards(n_shards, np.array(sorted(f["id"] for f in frequent), np.int64))
-    facts_path = f"{stored}/facts"
-    _count_pairs(training, words, shards).write.parquet(facts_path)
+    facts_path, triples_path = f"{stored}/facts", f"{stored}/triples"
+    _count_triples(training, words, shards).write.parquet(triples_path)
+    counted = spark.read.parquet(triples_path)
+    _count_pairs(counted.filter("shard is not null").select("shard", "pairs", "n"), words).write.parquet(facts_path)
+    often = counted.filter("id = -1").agg(*(F.sum(f"n{k}") for k in range(1, 5))).first()
+    triples = Triples(words.folder, size, shards, _store_spread(counted.filter("id >= 0").select("id", *FACTS), words.folder),
+                      _discounts(*often))
     pair, unseen, weights = _store_weights(spark.read.parquet(facts_path), words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,12 +445,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             used, of = np.unique(places, return_inverse=True)
             end, of = of[-1], of[:-1]
             ids, counts = encoder.ids[used], encoder.counts[used]
-            alone, taken = np.full(len(ids), unseen), np.zeros(len(ids))
+            alone, taken, sums = np.full(len(ids), unseen), np.zeros(len(ids)), np.ones(len(ids))
             file = np.searchsorted(firsts, ids, "right") - 1
             for k in np.unique(file[ids >= 0]):
                 here = np.flatnonzero((file == k) & (ids >= 0))
                 alone[here] = _open(f"{words.folder}/weights-{weights[k][1]}.alone.npy")[ids[here] - firsts[k]]
                 taken[here] = _open(f"{words.folder}/weights-{weights[k][1]}.taken.npy")[ids[here] - firsts[k]]
+                sums[here] = _open(f"{words.folder}/weights-{weights[k][1]}.total.npy")[ids[here] - firsts[k]]
             before = _before(of, some, end)
             pairs, back = np.unique(np.where((ids[before] >= 0) & (ids[of] >= 0), ids[before] * size + ids[of], -1),
                                     return_inverse=True)
@@ -329,8 +463,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     at = np.minimum(np.searchsorted(known, pairs[here]), len(known) - 1)
                     hit = known[at] == pairs[here]
                     seen[here[hit]] = _open(f"{words.folder}/pairs-{s}.count.npy")[at[hit]]
-            n, c = seen[back], np.maximum(counts[before], 1)
+            n, c = seen[back], np.maximum(sums[before], 1)
             p = np.where(ids[before] >= 0, (n - pair[np.minimum(n, 3)] + taken[before] * alone[of]) / c, alone[of])
+            first = _before(before, some, end)
+            p = triples.refine(np.where((ids[first] >= 0) & (ids[before] >= 0), ids[first] * size + ids[before], -1), ids[of], p)
             cuts = np.cumsum([0, *(len(t) for t in some[:-1])])
             base = np.log10((counts[of] + 0.5) / (total + 0.5 * (size + 1)))
             yield pa.RecordBatch.from_arrays(

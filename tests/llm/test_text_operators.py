@@ -132,28 +132,39 @@ def test_suffix_dedup_equals_brute_force(docs, texts):
         assert bytes(got[doc].kept) == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
-def test_language_model_is_a_distribution_and_equals_brute_force(docs, texts):
+@pytest.mark.parametrize("cut", ["", r"\B\w"])  # the second leaves first letters, all of them very frequent words
+def test_language_model_is_a_distribution_and_equals_brute_force(docs, texts, cut):
     rows = docs.dropDuplicates(["doc_id"])
+    if cut:
+        rows, texts = rows.withColumn("text", F.regexp_replace("text", cut, "")), {d: re.sub(cut, "", t) for d, t in texts.items()}
     got = {r.doc_id: r for r in kneser_ney.score_texts(rows, rows.filter("doc_id % 3 > 0")).collect()}
     train = {d: [*lower(t), ""] for d, t in texts.items() if d % 3}
-    single, pairs = Counter(w for t in train.values() for w in t), Counter(p for t in train.values() for p in zip(["", *t], t))
+    single, triples = Counter(w for t in train.values() for w in t), Counter(p for t in train.values() for p in zip(["", "", *t], ["", *t], t))
+    pairs = Counter((b, c) for _, b, c in triples)
     after = Counter(b for _, b in pairs)
 
     def discounts(counts):
         n = Counter(counts)
         return kneser_ney._discounts(*(n[k] for k in range(1, 5)))
 
-    d2, d1, types = discounts(pairs.values()), discounts(after.values()), len(pairs)
+    d3, d2, d1, types = discounts(triples.values()), discounts(pairs.values()), discounts(after.values()), len(pairs)
     unseen = sum(d1[min(n, 3)] for n in after.values()) / types / (len(single) + 1)
     alone = lambda w: (after[w] - d1[min(after[w], 3)]) / types + unseen
-    taken = Counter()
-    for (a, _), n in pairs.items():
-        taken[a] += d2[min(n, 3)]
+    taken, total = Counter(), Counter()
+    for counts, d in ((pairs, d2), (triples, d3)):
+        for (*context, _), n in counts.items():
+            taken[*context] += d[min(n, 3)]
+            total[*context] += n
+
+    def after_context(counts, d, words, lower):
+        n, context = counts[words], words[:-1]
+        return (n - d[min(n, 3)] + taken[context] * lower) / total[context] if total[context] else lower
+
     assert math.isclose(sum(map(alone, single)) + unseen, 1, rel_tol=1e-9)
     for doc, text in texts.items():
         t = [*lower(text), ""]
-        want = sum(math.log10((pairs[a, b] - d2[min(pairs[a, b], 3)] + taken[a] * alone(b)) / single[a] if single[a] else alone(b))
-                   for a, b in zip(["", *t], t))
+        want = sum(math.log10(after_context(triples, d3, (a, b, c), after_context(pairs, d2, (b, c), alone(c))))
+                   for a, b, c in zip(["", "", *t], ["", *t], t))
         assert math.isclose(got[doc].score, want, rel_tol=1e-6)
         assert got[doc].n_known == sum(w in single for w in t)
 
