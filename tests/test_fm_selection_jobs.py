@@ -37,6 +37,14 @@ def test_design_long_matches_vectors(spark, odd):
     assert all(r.features.size == d.size for r in ds.design_vectors(d, imp).limit(5).collect())
 
 
+def test_design_vectors_name_no_terms_and_keep_repeated_ids(spark):
+    rows = spark.createDataFrame([(1, "a", "x", 0.0), (1, "b", None, 2.0), (2, "a", "y", None)], "imp_id long, c_01 string, c_02 string, n_1 double")
+    d = ds.fit_design(rows, ["c_01", "c_02"], (), ["n_1"])
+    out = ds.design_vectors(d, rows)
+    assert out.schema["features"].metadata == {"ml_attr": {"num_attrs": d.size}}
+    assert sorted((r.imp_id, int((r.features.toArray()[:d.n_terms] == 1).sum())) for r in out.collect()) == [(1, 2), (1, 2), (2, 2)]
+
+
 def test_sparse_lagged_rates_equal_dense_grid(spark, sf001):
     imp = src.read_table(spark, sf001, "impressions")
     labels = src.read_table(spark, sf001, "impression_labels")
