@@ -10,8 +10,9 @@
 * ``temporal_feature_stacking`` does the same with lagged hourly rate features of
   three category columns at a time.
 
-Models are fitted on labelled train rows and replayed on every impression; each
-stage's scores are checkpointed, so the chain's lineage stays one stage deep.
+Every labelled row is scored by models fitted to other rows, so a stage's score tells the next one
+as much about train rows as about test rows.  Each stage's scores are checkpointed, so the
+chain's lineage stays one stage deep.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relfeat.functions import scalars
-from relfeat.operators import encoders, models, sampling, temporal
+from relfeat.operators import boosting, encoders, models, sampling, temporal
+from relfeat.operators.boosting import TreeParams
 from relfeat.plans import predict
 from relfeat.session import materialize
 from relfeat.sources import tables as src
@@ -90,21 +92,32 @@ def auc_column_gate(spark: SparkSession, base: str, threshold: float = 0.53, see
     return column_gate(rows, [c for c in rows.columns if c not in (ID, "label")], threshold, seed)
 
 
-def _stage_fit(table: DataFrame, prev: DataFrame | None, cols, params: models.TreeParams) -> DataFrame:
-    """Fit on labelled train rows of ``table`` (plus the previous score); scores of every row."""
+def _stage_scores(table: DataFrame, prev: DataFrame | None, cols, params: TreeParams, folds: int) -> DataFrame:
+    """Scores of every row by models that never saw its label.
+
+    Labelled rows are dealt into ``folds`` parts.  Each part is scored by the model fitted to the
+    other parts, and rows without a label by the mean of all models.
+    """
     rows = table.join(prev, ID, "left") if prev is not None else table
     feats = list(cols) + (["prev_score"] if prev is not None else [])
-    labelled = predict.labelled_rows(rows)
-    model = models.fit_trees(labelled, feats, params)
-    return materialize(models.score(model, rows, name="prev_score"))
-
-
-def chain_scores(table: DataFrame, groups, params: models.TreeParams | None = None, seed: int = 0) -> DataFrame:
-    """``(imp_id, prev_score)`` after fitting one model per column group, each seeing the previous score."""
-    params = params or models.TreeParams(max_iter=10, max_depth=4, seed=seed)
+    labelled = (F.col("split") == "train") & F.col("label").isNotNull()
+    fold = F.when(labelled, F.pmod(F.xxhash64(F.lit(params.seed), ID), F.lit(folds)))
+    rows = materialize(rows.select(ID, "split", "label", *feats, fold.alias("_fold")))
+    fitted = models.run_parallel(lambda k: boosting.fit_trees(rows.where(F.col("_fold") != k), feats, params), range(folds), folds)
+    scored, each = fitted[0].assembled(rows), []
+    for k, model in enumerate(fitted):
+        scored = model.add_scores(scored.withColumn(f"_score_{k}", F.lit(model.bias)), f"_score_{k}")
+        each.append(boosting.sigmoid(F.col(f"_score_{k}")))
+    own = F.coalesce(*[F.when(F.col("_fold") == k, p) for k, p in enumerate(each)], sum(each[1:], each[0]) / folds)
+    return materialize(scored.select(ID, own.alias("prev_score")))
+
+
+def chain_scores(table: DataFrame, groups, params: TreeParams | None = None, seed: int = 0, folds: int = 3) -> DataFrame:
+    """``(imp_id, prev_score)`` after one stage of models per column group, each seeing the previous stage's score."""
+    params = params or TreeParams(max_trees=30, max_depth=4, seed=seed)
     prev = None
     for cols in groups:
-        prev = _stage_fit(table, prev, cols, params)
+        prev = _stage_scores(table, prev, cols, params, folds)
     return prev
 
 

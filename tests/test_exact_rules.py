@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from relfeat.operators import encoders, models, sampling, trees
+from relfeat.operators import encoders, fm, sampling, trees
 from relfeat.sources.tables import read_table
 
 
@@ -46,8 +46,8 @@ def test_ensembles_of_any_size_score_every_row(spark):
 
 
 def test_step_levels_off():
-    assert models.mean_gradient_step(5e-5, 100) == pytest.approx(0.005, rel=0.01)
-    assert models.mean_gradient_step(5e-5, 10**12) <= 2
+    assert fm.levelled_step(5e-5, 100) == pytest.approx(0.005, rel=0.01)
+    assert fm.levelled_step(5e-5, 10**12) <= 1
 
 
 def test_terms_hold_letters_of_any_script(spark):

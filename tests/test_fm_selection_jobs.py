@@ -4,25 +4,68 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from relfeat.operators import design as ds
-from relfeat.operators import models, temporal
+from relfeat.operators import fm, metrics, temporal
 from relfeat.plans import fm_jobs, selection_jobs
 from relfeat.plans import features as fe
 from relfeat.sources import tables as src
 
 
-def test_fm_weight_table_score_equals_mllib(spark, sf0001):
-    stored = fm_jobs.fit_and_store_fm(spark, sf0001, models.FMParams(max_epochs=2))
+def _dense(cells, n, size):
+    x = np.zeros((n, size))
+    for i, j, v in cells:
+        x[i, j] = v
+    return x
+
+
+def _raw(x, bias, w, v):
+    return bias + x @ w + 0.5 * (((x @ v) ** 2) - (x ** 2) @ (v ** 2)).sum(axis=1)
+
+
+def test_fm_training_equals_dense_gradient_steps(spark):
+    rng = np.random.default_rng(1)
+    n, size, params = 60, 9, fm.FMParams(factor_size=3, step_size=0.01, max_epochs=4)
+    cells = [(i, int(j), float(rng.integers(1, 4))) for i in range(n - 1) for j in rng.choice(size - 1, 3, replace=False)]
+    label = [int(any(j == 0 for r, j, _ in cells if r == i)) for i in range(n)]
+    labels = spark.createDataFrame([(i, label[i], i % 4 == 0) for i in range(n)], "imp_id long, label int, holdout boolean")
+    fitted = fm.fit_fm(spark.createDataFrame(cells, "imp_id long, index int, value double"), labels, size, params)
+
+    x, y, train = _dense(cells, n, size), np.array(label, float), np.arange(n) % 4 != 0
+    v = np.array([r.factors for r in fm.first_weights(size, params, spark).orderBy("index").collect()])
+    w, share = np.zeros(size), y[train].mean()
+    bias, rate = math.log(share / (1 - share)), fm.levelled_step(params.step_size, int(train.sum()))
+    curve = ((x[train] != 0).sum(axis=1).mean() + 1) * max(share * (1 - share), 1 / 16)
+    kept = []
+    for _ in range(params.max_epochs):
+        error = (y - 1 / (1 + np.exp(-_raw(x, bias, w, v))))[train]
+        t = x[train]
+        step = rate / (1 + rate * curve * (t ** 2).sum(axis=0))
+        new_w = w + step * (t.T @ error - params.reg_param * w)
+        v = v + step[:, None] * (t.T @ (error[:, None] * (t @ v)) - v * ((t ** 2).T @ error)[:, None] - params.reg_param * v)
+        w, bias = new_w, bias + rate / (1 + rate * curve * train.sum()) * error.sum()
+        kept.append((bias, w, v))
+    got = fitted.weights.orderBy("index").collect()
+    # The weights of some epoch: the last one run, or the one before it where the AUC did not rise any more.
+    bias, w, v = next(k for k in kept if k[0] == pytest.approx(fitted.bias))
+    assert 1 <= fitted.epochs <= params.max_epochs
+    assert np.allclose([r.weight for r in got], w) and np.allclose([r.factors for r in got], v)
+
+
+def test_stored_fm_scores_equal_the_formula(spark, sf0001):
+    stored = fm_jobs.fit_and_store_fm(spark, sf0001, fm.FMParams(max_epochs=2, factor_size=4))
     imp = src.read_table(spark, sf0001, "impressions")
-    ours = {r.imp_id: r.score for r in fm_jobs.score_with_stored_fm(spark, stored, imp).collect()}
-    vectors = ds.design_vectors(stored.design, imp)
-    theirs = {r.imp_id: r.score for r in stored.model.transform(vectors).select(
-        "imp_id", vector_to_array("probability")[1].alias("score")).collect()}
-    assert set(ours) == set(theirs) and len(ours) == imp.count()
-    assert all(math.isclose(ours[k], theirs[k], rel_tol=1e-9, abs_tol=1e-12) for k in ours)
+    weights = spark.read.parquet(f"{stored.path}/weights").orderBy("index").collect()
+    ids = {r.imp_id: i for i, r in enumerate(imp.select("imp_id").collect())}
+    x = _dense([(ids[r["imp_id"]], r["index"], r["value"]) for r in ds.design_long(stored.design, imp).collect()], len(ids), len(weights))
+    bias = spark.read.parquet(f"{stored.path}/model").first().bias
+    raw = _raw(x, bias, np.array([r.weight for r in weights]), np.array([r.factors for r in weights]))
+    got = {r.imp_id: r.score for r in fm_jobs.score_with_stored_fm(spark, stored, imp).collect()}
+    assert got.keys() == ids.keys()
+    assert all(math.isclose(got[k], 1 / (1 + math.exp(-raw[i])), rel_tol=1e-9) for k, i in ids.items())
 
 
 def test_design_long_matches_vectors(spark, odd):
@@ -114,3 +157,13 @@ def test_temporal_stacking_scores_every_impression(spark, odd):
     assert len(out) == imp.count() == len({r.imp_id for r in out})
     assert all(0.0 <= r.score <= 1.0 for r in out)
     assert {r.n_batches for r in out} == {2}
+
+
+def test_stacked_scores_tell_nothing_about_random_labels(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("imp_id"), F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"),
+        F.pmod(F.xxhash64("id"), F.lit(2)).cast("int").alias("truth"), *[(F.hash("id", F.lit(i)) % 1000).alias(f"x{i}") for i in range(4)])
+    table = rows.withColumn("label", F.when(F.col("split") == "train", F.col("truth"))).cache()
+    scores = selection_jobs.chain_scores(table, [["x0", "x1"], ["x2", "x3"]]).join(rows, "imp_id").cache()
+    for split in ("train", "test"):
+        assert abs(metrics.auc_value(scores.where(F.col("split") == split), "prev_score", "truth") - 0.5) < 0.06
