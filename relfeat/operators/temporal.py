@@ -277,15 +277,19 @@ def iterated_rolling_mean(grid: DataFrame, column: str = "c_03", w: int = 10, pa
 
 def lagged_rate_features(rows: DataFrame, rolled: DataFrame, column: str = "c_03", offset: int = 10,
                          time_col: str = "t_01", id_col: str = "imp_id", width_micros: int = HOUR,
-                         names=(("pv_m1", "pv_rate"), ("click_m1", "click_rate"), ("ctr_m1", "ctr_rate"))) -> DataFrame:
+                         names=(("pv_m1", "pv_rate"), ("click_m1", "click_rate"), ("ctr_m1", "ctr_rate")),
+                         carry: bool = False) -> DataFrame:
     """Each row gets its value's trailing means from ``offset`` buckets earlier; missing is -1.
 
-    ``offset`` must be at least 1, so a row never sees the bucket holding its own label.
+    ``offset`` must be at least 1, so a row never sees the bucket holding its own label.  With ``carry``,
+    rows later than the grid get its last means, as when rows are scored after the labels end.
     """
     if offset < 1:
         raise ValueError("offset must be at least 1")
-    r = rows.select(id_col, F.coalesce(F.col(column), F.lit(roles.CAT_SENTINEL)).alias(column),
-                    (scalars.time_bucket(time_col, width_micros) - offset).alias("bucket"))
+    bucket = scalars.time_bucket(time_col, width_micros) - offset
+    if carry:
+        bucket = F.least(bucket, F.lit(rolled.agg(F.max("bucket")).first()[0]).cast("bigint"))
+    r = rows.select(id_col, F.coalesce(F.col(column), F.lit(roles.CAT_SENTINEL)).alias(column), bucket.alias("bucket"))
     g = rolled.select(column, "bucket", *[F.col(a).alias(b) for a, b in names])
     j = r.join(g, [column, "bucket"], "left")
     return j.select(id_col, *[F.coalesce(F.col(b), F.lit(roles.NUM_SENTINEL)).alias(b) for _, b in names])

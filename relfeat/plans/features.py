@@ -81,9 +81,9 @@ def fit_slot_rates(labelled: DataFrame) -> DataFrame:
 
 
 def slot_rate_features(impressions: DataFrame, rates: DataFrame, offset: int = 10) -> DataFrame:
-    """Trailing hourly traffic and click rate of the impression's slot, ``offset`` hours earlier."""
+    """Trailing hourly traffic and click rate of the impression's slot, ``offset`` hours earlier or the last known."""
     names = (("pv_m1", "slot__pv_rate"), ("click_m1", "slot__click_rate"), ("ctr_m1", "slot__ctr_rate"))
-    return temporal.lagged_rate_features(impressions, rates, offset=offset, names=names)
+    return temporal.lagged_rate_features(impressions, rates, offset=offset, names=names, carry=True)
 
 
 def build_features(tables: dict[str, DataFrame], labels: DataFrame | None = None, levels: DataFrame | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from relfeat.session import work_path
+from relfeat.sources import sinks, snapshots
 from relfeat.sources.tables import SCHEMAS
 from relfeat.streaming import actions, labels, spend, upserts
 from relfeat.streaming.sources import parquet_stream, table_stream
@@ -131,14 +132,26 @@ LABEL_SCHEMA = T.StructType([T.StructField("imp_id", T.LongType()), T.StructFiel
 
 
 def run_label_merge(deliveries: DataFrame, paths: StreamPaths) -> None:
-    """Merge every delivery file present into the label table (one stream per table)."""
+    """Merge every delivery file present into the label table (one stream per table).
+
+    The batches' versions are then compacted into a new snapshot of the table, with one row per impression.
+    """
     writer = (deliveries.writeStream.foreachBatch(upserts.upsert_writer(paths.output, labels.one_per_impression))
               .option("checkpointLocation", paths.checkpoint))
     run_available(writer)
+    spark = deliveries.sparkSession
+    table = upserts.latest_by_key(spark, paths.output, labels.KEYS, labels.VALUES, LABEL_SCHEMA)
+    snapshots.publish(spark, label_table(paths), lambda folder: sinks.save_table(table, folder))
+
+
+def label_table(paths: StreamPaths) -> str:
+    """The folder that holds the snapshots of the label table."""
+    return f"{paths.output}-merged"
 
 
 def read_labels(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return upserts.latest_by_key(spark, paths.output, labels.KEYS, labels.VALUES, LABEL_SCHEMA)
+    """The label table after the last finished merge."""
+    return sinks.load_table(spark, snapshots.latest(spark, label_table(paths)))
 
 
 def label_deliveries(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ how later operators fill, aggregate and encode it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of ``base``; fails if its files lack a declared column or hold another type."""
-    stored, declared = spark.read.parquet(table_path(base, name)), spark.createDataFrame([], SCHEMAS[name]).schema
+def check_stored(stored: DataFrame, name: str) -> None:
+    """Fails if what is stored of table ``name`` lacks a declared column or holds another type."""
     types = {f.name: f.dataType.simpleString().replace("timestamp_ntz", "timestamp") for f in stored.schema.fields}
-    for field in declared.fields:
+    for field in SCHEMAS[name].fields:
         if field.name not in types:
             raise ValueError(f"{name}.{field.name} is declared but missing")
         if types[field.name] != field.dataType.simpleString():
             raise TypeError(f"{name}.{field.name} is declared {field.dataType.simpleString()} but stored as {types[field.name]}")
+
+
+def check_files(spark: SparkSession, base: str, name: str, at_once: int = 32) -> None:
+    """Checks every file of a table on its own, since Spark takes the schema of a folder from one of its files.
+
+    Spark reads each footer in a small job; ``at_once`` of them run side by side.
+    """
+    files = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)).inputFiles()
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda file: check_stored(spark.read.parquet(file), name), files))
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one table of ``base``; fails if it lacks a declared column or holds another type."""
+    check_stored(spark.read.parquet(table_path(base, name)), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
@@ -120,7 +135,9 @@ def column_catalog(spark: SparkSession, tables: dict[str, DataFrame],
 
 
 def load_typed_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Read every ad table with its declared schema and report the role catalog."""
+    """Read every ad table with its declared schema, check all its files and report the role catalog."""
+    for name in AD_TABLES:
+        check_files(spark, base, name)
     return column_catalog(spark, read_tables(spark, base))
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from relfeat.plans import stream_jobs as sj
+from relfeat.sources import snapshots
 from relfeat.sources.tables import table_path
 from relfeat.streaming.sources import parquet_stream
 from relfeat.sources.tables import SCHEMAS
@@ -82,6 +83,9 @@ def test_label_redelivery_changes_nothing(spark, sf0001):
     sj.run_label_merge(sj.label_deliveries(spark, landing, 1), paths)
     assert sorted(sj.read_labels(spark, paths).collect()) == first
     assert_same_rows(sj.read_labels(spark, paths), sj.UPSERT_LABELS_SQL, sf0001)
+    stored = pq.read_table(snapshots.latest(spark, sj.label_table(paths)))  # the files themselves hold one row for each
+    assert sorted(map(tuple, stored.to_pandas()[["imp_id", "label"]].values.tolist())) == [tuple(r) for r in sorted(sj.read_labels(spark, paths).collect())]
+    assert len(set(stored["imp_id"].to_pylist())) == stored.num_rows
     shutil.rmtree(root)
 
 

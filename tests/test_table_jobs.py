@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from relfeat.plans import table_jobs as tj
+from relfeat.sources import snapshots
+from relfeat.sources.tables import AD_TABLES
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -83,3 +85,29 @@ def test_fill_missing_has_no_nulls(spark, odd):
     df = tj.fill_missing(spark, odd)
     nulls = df.select([F.sum(F.col(c).isNull().cast("int")).alias(c) for c in df.columns]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_every_file_of_a_table_is_checked(spark, sf0001, tmp_path):
+    whole = spark.read.parquet(f"{sf0001}/advertisers.parquet")
+    for name in AD_TABLES:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert tj.load_typed_tables(spark, str(tmp_path)).count() > 0
+    whole.drop("n_8").write.mode("append").parquet(f"{tmp_path}/advertisers.parquet")
+    with pytest.raises(ValueError, match="advertisers.n_8"):
+        tj.load_typed_tables(spark, str(tmp_path))
+
+
+def test_only_complete_snapshots_are_read(spark, tmp_path):
+    root = f"{tmp_path}/table"
+    assert snapshots.latest(spark, root) is None
+    first = snapshots.publish(spark, root, lambda f: spark.range(3).write.parquet(f))
+
+    def stop_halfway(folder):
+        spark.range(5).write.parquet(folder)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        snapshots.publish(spark, root, stop_halfway)
+    assert snapshots.latest(spark, root) == first
+    third = snapshots.publish(spark, root, lambda f: spark.range(7).write.parquet(f))
+    assert snapshots.latest(spark, root) == third > first and spark.read.parquet(third).count() == 7
