@@ -82,18 +82,10 @@ def value_counts(df: DataFrame, column: str, count_name: str | None = None) -> D
     return df.groupBy(v.alias(column)).agg(F.count(F.lit(1)).alias(count_name or f"{column}_cnt"))
 
 
-def frequency_encode(df: DataFrame, columns, id_col: str = "imp_id"):
-    """Add ``<col>_cnt``, the number of rows sharing the row's value, for each column.
-
-    Returns ``(encoded, count_tables)``; the count tables (one per column, value ->
-    count) are kept so that new rows can be looked up later with ``frequency_apply``.
-    Each count table is one partially aggregated group-by, joined back by value.
-    """
-    tables = {c: value_counts(df, c) for c in columns}
-    out = df.select(id_col, *[F.coalesce(F.col(c), F.lit(roles.CAT_SENTINEL)).alias(c) for c in columns])
-    for c in columns:
-        out = out.join(tables[c], c, "left")
-    return out.select(id_col, *[F.col(f"{c}_cnt") for c in columns]), tables
+def column_counts(df: DataFrame, columns) -> DataFrame:
+    """``(column_name, value, cnt)``: rows per value of every column, in one pass; null counts as the value "0"."""
+    held = df.select(*[F.coalesce(F.col(c), F.lit(roles.CAT_SENTINEL)).alias(c) for c in columns])
+    return held.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def frequency_apply(df: DataFrame, count_tables: dict[str, DataFrame], id_col: str = "imp_id") -> DataFrame:

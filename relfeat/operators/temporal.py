@@ -128,35 +128,31 @@ def _last_n(arr: Column, n: int) -> Column:
 def recent_rows(impressions: DataFrame, actions: DataFrame, n: int = 5, bucket_micros: int = HOUR) -> DataFrame:
     """Per impression: the user's ``n`` most recent actions at or before its time, oldest first.
 
-    Each action carries the list of the last ``n`` actions of its bucket up to itself
-    (a bounded ``n``-row frame); earlier buckets contribute through the per-bucket
-    tails, of which at most ``n`` are needed.  Returns ``imp_id`` and ``frame``.
+    Actions and impressions are dealt out once, by user and bucket.  Each bucket leaves a summary, its last ``n``
+    actions, and the summaries of earlier buckets fill what an impression's own bucket lacks.  Returns ``imp_id``
+    and ``frame``, which is empty for impressions without a user or time.
     """
-    a = actions.where(F.col("c_01").isNotNull()).select(
-        F.col("c_01"), "t_01", "action_id", "n_4", "n_5", "c_05", _bucket("t_01", bucket_micros).alias("_b"))
-    entry = F.struct(F.col("t_01").alias("t"), F.col("action_id").alias("id"), "n_4", "n_5", "c_05")
-    wa = Window.partitionBy("c_01", "_b").orderBy("t_01", "action_id").rowsBetween(-(n - 1), 0)
-    a = a.withColumn("_tail", F.collect_list(entry).over(wa))
-    found = asof_latest(impressions, a, "c_01", "imp_id", "action_id", ["_tail"],
-                        bucket_micros=bucket_micros)
-    # Tail of each bucket, then the last n entries over every bucket up to it.
-    tails = a.groupBy(F.col("c_01").alias("_k"), "_b").agg(
-        F.max(F.struct("t_01", "action_id", "_tail"))["_tail"].alias("_tail"))
-    wt = Window.partitionBy("_k").orderBy("_b").rowsBetween(-(n - 1), 0)
-    cum = tails.select("_k", "_b", _last_n(F.flatten(F.collect_list("_tail").over(wt)), n).alias("_v"))
-    imp_b = impressions.where(F.col("c_01").isNotNull()).select(
-        F.col("c_01").alias("_k"), _bucket("t_01", bucket_micros).alias("_b"), "imp_id")
-    prev = _carry_from_earlier_buckets(cum, imp_b.select("_k", "_b").distinct(),
-                                       lambda v, w2: F.last(v, True).over(w2))
-    with_prev = imp_b.join(prev, ["_k", "_b"], "left").select("imp_id", "_b", "_carry")
-    joined = found.join(with_prev, "imp_id", "left")
-    # A match inside the impression's bucket carries that bucket's latest actions;
-    # the cumulative tail of the earlier buckets fills the rest of the frame.
-    empty = F.array().cast(joined.schema["_carry"].dataType)
-    in_bucket = F.col("rec").isNotNull() & (scalars.time_bucket(F.col("rec.t"), bucket_micros) == F.col("_b"))
-    same_bucket = F.when(in_bucket, F.col("rec._tail")).otherwise(empty)
-    frame = _last_n(F.concat(F.coalesce(F.col("_carry"), empty), same_bucket), n)
-    return joined.select("imp_id", frame.alias("frame"))
+    known = F.col("c_01").isNotNull() & F.col("t_01").isNotNull()
+    values = F.struct("n_4", "n_5", scalars.parse_int("c_05").cast("double").alias("c_05"))
+    a = actions.where(known).select(F.col("c_01").alias("_k"), _bucket("t_01", bucket_micros).alias("_b"), F.col("t_01").alias("_t"),
+                                    F.lit(0).alias("_side"), F.col("action_id").alias("_id"), values.alias("_v"))
+    p = impressions.where(known).select(F.col("c_01").alias("_k"), _bucket("t_01", bucket_micros).alias("_b"), F.col("t_01").alias("_t"),
+                                        F.lit(1).alias("_side"), F.col("imp_id").alias("_id"), F.lit(None).cast(a.schema["_v"].dataType).alias("_v"))
+    of_side = Window.partitionBy("_k", "_b", "_side").orderBy("_t", "_id").rowsBetween(-(n - 1), 0)
+    so_far = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_id").rowsBetween(UNBOUNDED, 0)
+    rows = a.unionByName(p).repartition("_k", "_b").withColumn(
+        "_tail", F.when(F.col("_side") == 0, F.collect_list("_v").over(of_side))).withColumn("_in", F.last("_tail", True).over(so_far))
+
+    buckets = rows.groupBy("_k", "_b").agg(F.max_by("_in", F.struct("_t", "_side", "_id")).alias("_tail")).repartition("_k")
+    occupied = Window.partitionBy("_k", F.col("_tail").isNotNull()).orderBy("_b").rowsBetween(-(n - 1), 0)
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(UNBOUNDED, -1)
+    carried = buckets.withColumn("_last", F.when(F.col("_tail").isNotNull(), _last_n(F.flatten(F.collect_list("_tail").over(occupied)), n))).select(
+        "_k", "_b", F.last("_last", True).over(earlier).alias("_carry"))
+
+    empty = F.array().cast(rows.schema["_in"].dataType)
+    found = rows.where(F.col("_side") == 1).select("_k", "_b", "_id", "_in").join(carried, ["_k", "_b"], "left").select(
+        F.col("_id").alias("imp_id"), _last_n(F.concat(F.coalesce("_carry", empty), F.coalesce("_in", empty)), n).alias("frame"))
+    return found.unionByName(impressions.where(~known).select("imp_id", empty.alias("frame")))
 
 
 def _array_mean(arr: Column) -> Column:
@@ -179,39 +175,28 @@ def rolling_rows_join(impressions: DataFrame, actions: DataFrame, n: int = 5,
         "imp_id", F.size(f).cast("int").alias("n_rows"),
         _array_mean(F.transform(f, lambda e: e["n_4"])).alias("n_4_mean"),
         _array_sum(F.transform(f, lambda e: e["n_5"])).alias("n_5_sum"),
-        _array_mean(F.transform(f, lambda e: scalars.parse_int(e["c_05"]).cast("double"))).alias("c_05_mean"))
+        _array_mean(F.transform(f, lambda e: e["c_05"])).alias("c_05_mean"))
 
 
 def sessions(actions: DataFrame, key: str = "c_01", time_col: str = "t_01", id_col: str = "action_id",
              gap_seconds: int = 1800, bucket_micros: int = HOUR) -> DataFrame:
     """Sessions of each key: a new one starts when the gap to the previous row exceeds ``gap_seconds``.
 
-    The previous row is found within the ``(key, bucket)`` window, or else in the
-    last earlier bucket; session numbers are running counts of starts, completed with
-    the start totals of earlier buckets.  One row per session.
+    Rows are first grouped into the sessions of their ``(key, bucket)``, of which there are only as many as gaps fit
+    into a bucket.  Those of a key are then merged wherever the gap between two is short enough.  One row per session.
     """
+    def numbered(rows: DataFrame, start: str, end: str, window) -> DataFrame:
+        before = F.lag(end).over(window)
+        begins = before.isNull() | (scalars.seconds_between(F.col(start), before) > gap_seconds)
+        return rows.withColumn("_begins", begins.cast("int")).withColumn("_session", F.sum("_begins").over(window.rowsBetween(UNBOUNDED, 0)))
+
     a = actions.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.col(id_col).alias("_id"),
-        _bucket(time_col, bucket_micros).alias("_b"))
-    wb = Window.partitionBy("_k", "_b").orderBy("_t", "_id")
-    a = a.withColumn("_prev", F.lag("_t").over(wb)).withColumn("_seq", F.row_number().over(wb))
-    last_t = a.groupBy("_k", "_b").agg(F.max("_t").alias("_v"))
-    prev_bucket = _carry_from_earlier_buckets(last_t, last_t.select("_k", "_b"),
-                                              lambda v, w2: F.max(v).over(w2))
-    a = a.join(prev_bucket.withColumnRenamed("_carry", "_prev_bucket_t"), ["_k", "_b"], "left")
-    prev = F.when(F.col("_seq") == 1, F.col("_prev_bucket_t")).otherwise(F.col("_prev"))
-    gap = scalars.seconds_between(F.col("_t"), prev)
-    a = a.withColumn("_start", F.when(prev.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    wr = Window.partitionBy("_k", "_b").orderBy("_t", "_id").rowsBetween(UNBOUNDED, 0)
-    a = a.withColumn("_run", F.sum("_start").over(wr))
-    starts = a.groupBy("_k", "_b").agg(F.sum("_start").alias("_v"))
-    before = _carry_from_earlier_buckets(starts, starts.select("_k", "_b"),
-                                         lambda v, w2: F.sum(v).over(w2))
-    a = a.join(before, ["_k", "_b"], "left").withColumn(
-        "_session", F.col("_run") + F.coalesce(F.col("_carry"), F.lit(0)))
-    out = a.groupBy("_k", "_session").agg(F.min("_t").alias("session_start"), F.max("_t").alias("session_end"),
-                                          F.count(F.lit(1)).alias("n_actions"))
-    return out.select(F.col("_k").alias(key), "session_start", "session_end", "n_actions")
+        F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.col(id_col).alias("_id"), _bucket(time_col, bucket_micros).alias("_b"))
+    parts = numbered(a, "_t", "_t", Window.partitionBy("_k", "_b").orderBy("_t", "_id")).groupBy("_k", "_b", "_session").agg(
+        F.min("_t").alias("_from"), F.max("_t").alias("_to"), F.count(F.lit(1)).alias("_n")).drop("_session")
+    return numbered(parts, "_from", "_to", Window.partitionBy("_k").orderBy("_from")).groupBy("_k", "_session").agg(
+        F.min("_from").alias("session_start"), F.max("_to").alias("session_end"), F.sum("_n").alias("n_actions")).select(
+        F.col("_k").alias(key), "session_start", "session_end", "n_actions")
 
 
 def late_action_report(actions: DataFrame, late_seconds: int = 3600) -> DataFrame:

@@ -111,13 +111,16 @@ FROM (SELECT DISTINCT * FROM user_actions) WHERE c_01 IS NOT NULL GROUP BY c_01
 
 
 def frequency_encode(spark: SparkSession, base: str) -> DataFrame:
-    """Per impression: how many impressions share each of its four category values."""
-    encoded, counts = aggregates.frequency_encode(_read(spark, base, "impressions"), IMP_CATS)
-    folder = work_path(spark, "frequency-counts")
-    for column, table in counts.items():
-        table.write.parquet(f"{folder}/{column}")
+    """Per impression: how many impressions share each of its four category values.
+
+    The counts are stored first, one folder per column, and then looked up like any stored counts.
+    """
+    imp, folder = _read(spark, base, "impressions"), work_path(spark, "frequency-counts")
+    aggregates.column_counts(imp, IMP_CATS).write.partitionBy("column_name").parquet(folder)
     log.info("counts of category values are kept in %s, for frequency_apply", folder)
-    return encoded
+    stored = spark.read.schema("value string, cnt bigint, column_name string").parquet(folder)
+    return aggregates.frequency_apply(imp, {
+        c: stored.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("cnt").alias(f"{c}_cnt")) for c in IMP_CATS})
 
 
 def _count_sql(source_filter: str = "") -> str:

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from relfeat import roles
 from relfeat.operators import design as ds
 from relfeat.operators import fm, metrics, temporal
 from relfeat.plans import fm_jobs, selection_jobs
 from relfeat.plans import features as fe
+from relfeat.plans.flatten import flatten_relations
 from relfeat.sources import tables as src
 
 
@@ -68,24 +70,45 @@ def test_stored_fm_scores_equal_the_formula(spark, sf0001):
     assert all(math.isclose(got[k], 1 / (1 + math.exp(-raw[i])), rel_tol=1e-9) for k, i in ids.items())
 
 
-def test_design_long_matches_vectors(spark, odd):
+def test_design_long_matches_rows(spark, odd):
     imp = src.read_table(spark, odd, "impressions")
     d = ds.fit_design(imp, ["c_01", "c_03"], ["m_1"], ["n_1", "n_2"])
-    vec = {r.imp_id: {int(i): float(v) for i, v in zip(r.features.indices, r.features.values)}
-           for r in ds.design_vectors(d, imp).collect()}
+    out = ds.design_rows(d, imp).collect()
     long = {}
     for r in ds.design_long(d, imp).collect():
         long.setdefault(r["imp_id"], {})[r["index"]] = r["value"]
-    assert {k: v for k, v in vec.items() if v} == long
-    assert all(r.features.size == d.size for r in ds.design_vectors(d, imp).limit(5).collect())
-
-
-def test_design_vectors_name_no_terms_and_keep_repeated_ids(spark):
-    rows = spark.createDataFrame([(1, "a", "x", 0.0), (1, "b", None, 2.0), (2, "a", "y", None)], "imp_id long, c_01 string, c_02 string, n_1 double")
-    d = ds.fit_design(rows, ["c_01", "c_02"], (), ["n_1"])
-    out = ds.design_vectors(d, rows)
-    assert out.schema["features"].metadata == {"ml_attr": {"num_attrs": d.size}}
-    assert sorted((r.imp_id, int((r.features.toArray()[:d.n_terms] == 1).sum())) for r in out.collect()) == [(1, 2), (1, 2), (2, 2)]
+    assert {r.imp_id: dict(zip(r.indices, r["values"])) for r in out} == long
+    assert all(r["size"] == d.size and r.indices == sorted(set(r.indices)) for r in out)
+
+
+@pytest.mark.parametrize("common", [2, 10_000])
+def test_design_rows_hold_the_value_of_every_column(spark, monkeypatch, common):
+    monkeypatch.setattr(ds, "COMMON", common)
+    rows = spark.createDataFrame([(1, "a", "x,y", 0.0), (1, "b", None, 2.0), (2, "a", "y,y", None), (3, "a", "0", 1.0)],
+                                 "imp_id long, c_01 string, m_1 string, n_1 double")
+    terms = ["c_01=a", "c_01=b", "m_1=0", "m_1=x", "m_1=y"]
+    for scale, nums in ((True, [1 / 3, 1.0, 0.0, 2 / 3]), (False, [0.0, 2.0, -1.0, 1.0])):
+        d = ds.fit_design(rows, ["c_01"], ["m_1"], ["n_1"], scale_nums=scale)
+        assert [r.term for r in d.terms.orderBy("index").collect()] == terms
+        got = sorted((r.imp_id, r.indices, r["values"]) for r in ds.design_rows(d, rows).collect())
+        want = [(1, [0, 3, 4], nums[0]), (1, [1, 2], nums[1]), (2, [0, 4], nums[2]), (3, [0, 2], nums[3])]
+        assert got == sorted((i, hot + [5] * (v != 0), [1.0] * len(hot) + [pytest.approx(v)] * (v != 0)) for i, hot, v in want)
+    unseen = spark.createDataFrame([(9, "new", "z", 0.0)], rows.schema)
+    assert ds.design_rows(d, unseen).first().indices == []
+
+
+def test_fm_design_matrix_holds_the_flattened_values(spark, sf0001):
+    flat, rm = flatten_relations(src.read_tables(spark, sf0001))
+    cats = [c for c, r in rm.items() if r == roles.CAT]
+    values = [sorted({r[0] for r in flat.select(F.col(c).cast("string")).distinct().collect()}) for c in cats]
+    rows = {r.imp_id: r for r in fm_jobs.fm_design_matrix(spark, sf0001).collect()}
+    # Terms are in text order, so category columns follow each other by name, with their values in order.
+    terms = sorted(f"{c}={v}" for c, vs in zip(cats, values) for v in vs)
+    multi = sorted({f"{m}={t}" for m, r in rm.items() if r == roles.MULTI_CAT for x in flat.select(m).distinct().collect() for t in x[0].split(",")})
+    place = {t: i for i, t in enumerate(sorted([*terms, *multi]))}
+    for r in flat.collect():
+        want = {place[f"{c}={r[c]}"] for c in cats} | {place[f"{m}={t}"] for m, k in rm.items() if k == roles.MULTI_CAT for t in r[m].split(",")}
+        assert {i for i in rows[r.imp_id].indices if i < len(place)} == want
 
 
 def test_sparse_lagged_rates_equal_dense_grid(spark, sf001):
@@ -132,13 +155,20 @@ def test_column_gate_matches_brute_force(spark, sf0001):
     assert gate["n_2"][1] == (want > 0.53)
 
 
-def test_assemble_features_layout(spark, sf0001):
-    out = fm_jobs.assemble_features(spark, sf0001)
-    rows = out.collect()
-    imp = src.read_table(spark, sf0001, "impressions")
-    assert len(rows) == imp.count()
-    sizes = {r.features.size for r in rows}
-    assert len(sizes) == 1
+def test_assembled_features_hold_tokens_and_scalars(spark, sf0001):
+    t = src.read_tables(spark, sf0001)
+    fs = fe.build_features(t, t["impression_labels"], keep_multi=True)
+    table = {r.imp_id: r for r in fs.table.collect()}
+    out = fm_jobs.assemble_features(spark, sf0001).collect()
+    multis = [c for c in fs.table.columns if c not in fs.feature_cols and c not in fe.NOT_FEATURES]
+    terms = {t: i for i, t in enumerate(sorted({f"{m}={x}" for r in table.values() for m in multis for x in r[m].split(",")}))}
+    assert len(out) == len(table)
+    for r in out:
+        row = table[r.imp_id]
+        want = {terms[f"{m}={x}"]: 1.0 for m in multis for x in row[m].split(",")}
+        want |= {len(terms) + i: row[c] for i, c in enumerate(fs.feature_cols) if row[c] != 0}
+        assert dict(zip(r.indices, r["values"])) == pytest.approx(want)
+        assert (r["size"], r.label, r.split) == (len(terms) + len(fs.feature_cols), row.label, row.split)
 
 
 def test_chained_stacking_scores_every_impression(spark, sf0001):
