@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from relfeat.session import work_path
 
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 128 << 20  # of each worker's known words
+ENTRY_BYTES = 250  # of a known word, besides its letters and ids
 TEXTS_AT_ONCE = 200
 WORDS_AT_ONCE = 200
 SIGNS = ".,;:!?%&*$#|<>()[]-"  # no apostrophe: tokenizers treat some endings behind one as words
@@ -47,6 +48,7 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """The ids of every text, followed by ``end``."""
@@ -57,9 +59,12 @@ class WordEncoder:
                     for t in texts[first:first + TEXTS_AT_ONCE]]
             words = set().union(*some)
             new = words.difference(self.known)
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, words
+            size = sum(ENTRY_BYTES + 8 * len(w) for w in new)
+            if self.size + size > CACHED_BYTES:
+                self.known, self.size, new = {}, 0, words
+                size = sum(ENTRY_BYTES + 8 * len(w) for w in new)
             self._learn(new)
+            self.size += size
             out += [b"".join(map(self.known.__getitem__, words)) + last for words in some]
         return out
 
@@ -101,7 +106,7 @@ def token_stream(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """One row per row of ``docs``: doc_id, ids (packed), n_tokens and its offset ``at`` in partition ``part``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for b in batches:
+        for b in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             ids = encoder.encode([t or "" for t in b.column("text").to_pylist()], end)
             n = np.array([len(x) // encoder.kind.itemsize for x in ids], np.int64)
             starts = at + np.cumsum(n) - n
