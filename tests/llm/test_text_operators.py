@@ -49,7 +49,7 @@ def lower(text: str) -> list[str]:
 def test_line_dedup_keeps_first_occurrence(spark):
     line = "this line has quite enough words in it"
     rows = [(3, f"Other words. {line.upper()}! The end"), (1, f"{line}\nsomething else here"), (2, None), (4, "short line\nshort line")]
-    out = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    out = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string"), min_words=5).collect()
     assert [r.doc_id for r in out] == [3]
     assert out[0].text == "Other words. The end"
     assert out[0].removed[0].kept_doc_id == 1 and out[0].removed[0].kept_start == 0
@@ -59,10 +59,40 @@ def test_line_dedup_finds_passages_of_short_units(spark):
     verse = "Red sun.\nCold sea!\nNo wind, no sail.\nWe wait."
     rows = [(1, f"First of all. {verse}\nGone."), (2, f"Hm. Well. {verse} Yes"), (3, verse.upper()), (4, "Ho! " * 40), (5, "Ho! " * 40)]
     out = {r.doc_id: r.text.strip() for r in line_dedup.remove_repeated_units(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string"), min_words=5).collect()}
     assert out == {2: "Hm. Well. Yes", 3: "", 4: "Ho! " * 4 + "Ho!", 5: ""}
 
 
+def test_line_dedup_equals_plain_version(spark):
+    rng, sentences = random.Random(3), [" ".join(w.split()) for t in made_up(30, 5) for w in t.split(".") if w.strip()]
+    rows = [(i, " ".join(f"{s.upper() if rng.random() < 0.2 else s}." for s in rng.choices(sentences, k=rng.randint(1, 9)))) for i in range(80)]
+    first, want = {}, {}
+    for doc, text in rows:
+        for start, end, words in sorted(line_dedup.unit_spans(text, line_dedup.MIN_WORDS)):
+            if first.setdefault(" ".join(words), (doc, start, end)) != (doc, start, end):
+                kept = first[" ".join(words)]
+                begin = max(start, kept[2]) if kept[0] == doc else start
+                want.setdefault(doc, set()).update(range(begin, end))
+    out = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {
+        doc: "".join(c for i, c in enumerate(text) if i not in want[doc]) for doc, text in rows if want.get(doc)}
+
+
+def test_line_dedup_leaves_single_common_sentences(spark):
+    common = "Thank you very much for your kind letter."
+    passage = "The old mill stood by the river. Nobody had ground corn there for years. Its wheel was green with moss and did not turn."
+    rows = [(1, f"{common} {passage}"), (2, f"First words here. {common} Last words here."), (3, f"Some say so. {passage} Others do not.")]
+    out = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, " ".join(r.text.split())) for r in out] == [(3, "Some say so. Others do not.")]
+
+
+def test_packing_with_few_known_words_gives_the_same_tokens(monkeypatch):
+    path, texts = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), made_up(450)
+    want = packing.WordEncoder(path).encode(texts, 2)
+    monkeypatch.setattr(packing, "CACHED_BYTES", 30_000)
+    assert packing.WordEncoder(path).encode(texts, 2) == want
+
+
 def test_packing_gives_back_all_tokens(docs, texts):
     from tokenizers import Tokenizer
 
