@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from relfeat.session import work_path
 
-CACHED_BYTES = 128 << 20  # of each worker's known words
+CACHED_BYTES = 240 << 20  # of each worker's known words
 ENTRY_BYTES = 250  # of a known word, besides its letters and ids
 TEXTS_AT_ONCE = 200
 WORDS_AT_ONCE = 200
@@ -48,6 +48,7 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # known before; words that still occur move back
         self.size = 0
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
@@ -59,12 +60,12 @@ class WordEncoder:
                     for t in texts[first:first + TEXTS_AT_ONCE]]
             words = set().union(*some)
             new = words.difference(self.known)
-            size = sum(ENTRY_BYTES + 8 * len(w) for w in new)
-            if self.size + size > CACHED_BYTES:
-                self.known, self.size, new = {}, 0, words
-                size = sum(ENTRY_BYTES + 8 * len(w) for w in new)
-            self._learn(new)
-            self.size += size
+            if self.size > CACHED_BYTES // 2:
+                self.older, self.known, self.size, new = self.known, {}, 0, words
+            again = new.intersection(self.older)
+            self.known.update((w, self.older[w]) for w in again)
+            self._learn(new.difference(again))
+            self.size += sum(ENTRY_BYTES + 8 * len(w) for w in new)
             out += [b"".join(map(self.known.__getitem__, words)) + last for words in some]
         return out
 
