@@ -1,8 +1,8 @@
 """Substring deduplication by hashing lines and sentences.
 
-Texts are cut into units: lines, and the sentences in them, so that a passage is also found
-where it was pasted into the middle of a line.  Short units are joined with their neighbours, so that
-passages of short lines are found too.  Normalised units are hashed and grouped over
+Texts are cut into units: whole lines of any length, and the sentences in them, so that a passage is also found
+where it was pasted into the middle of a line.  Short sentences are joined with their neighbours, so that
+passages of these are found too.  Normalised units are hashed and grouped over
 the whole corpus.  The earliest occurrence stays; the others are removed from their texts,
 with their offsets in the original text.
 """
@@ -14,25 +14,27 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relfeat.session import materialize, work_path
-
 UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 NOISE = re.compile(r"[\W_]+")
 MIN_WORDS = 16  # sentences of fewer words are often written anew; from here on nearly all repeats are copies
 
 
 def unit_spans(text: str, min_words: int) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and words of every unit of at least ``min_words`` words.
+    """Start, end and words of every line that has a word, and of every sentence of at least ``min_words`` words.
 
-    A shorter unit is joined with those after it, and also with those before it, until there are enough words.  So
-    every unit of a passage lies in a joined one that does not depend on what surrounds the passage.
+    A shorter sentence is joined with those after it, and also with those before it, until there are enough words.  So
+    every sentence of a passage lies in a joined one that does not depend on what surrounds the passage.
     """
     units = [(m.start(), m.end(), words) for m in UNIT.finditer(text) if (words := NOISE.sub(" ", m[0].lower()).split())]
-    joined = set()
+    joined, line = set(), 0
     for i, (start, end, words) in enumerate(units):
+        if i + 1 == len(units) or "\n" in text[end:units[i + 1][0]]:
+            if line < i or len(words) < min_words:
+                joined.add((line, i))
+            line = i + 1
         if len(words) >= min_words:
             yield start, end, words
             continue
@@ -74,15 +76,12 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Per unit: doc_id, start, end, and where it stays: kept_doc_id and kept_start.  A unit that begins
     inside the occurrence that stays is only listed from the end of that.
     """
-    stored = work_path(docs.sparkSession, "text-units")
-    text_units(docs, min_words).write.parquet(stored)
-    units = docs.sparkSession.read.parquet(stored)
-    # Stored, so that the join below is dealt out by itself and a very common unit can be split over tasks.
-    first = materialize(units.groupBy("high", "low").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # One window in place of an aggregate and a join: all units are dealt out once, and sorting them can spill.
+    units = text_units(docs, min_words).withColumn(
+        "kept", F.min(F.struct("doc_id", "start", "end")).over(Window.partitionBy("high", "low")))
     later = F.struct("doc_id", "start") > F.struct("kept.doc_id", "kept.start")
     begin = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest("start", "kept.end")).otherwise(F.col("start"))
-    return units.join(first, ["high", "low"]).filter(later).select(
+    return units.filter(later).select(
         "doc_id", begin.alias("start"), "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")).filter(
         F.col("start") < F.col("end"))
 
@@ -91,11 +90,12 @@ def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """The texts that lose something: doc_id, the text that is left, and what was removed from where.
 
     ``removed`` lists start and end in the original text (code points, end exclusive) and the
-    document and start of the occurrence that stays; they may overlap.  Units of fewer than ``min_words``
-    words are too common to tell copying, and only go together with repeated neighbours.  Texts may be of any length.  Case, white space and punctuation do not
-    matter.  Null and empty texts have no units.  Rows that repeat a doc_id are one text's
-    copies: only their first place in the order of doc_id and start counts, so they stay
-    whole unless an earlier document holds their units.  Other columns are not read.
+    document and start of the occurrence that stays; they may overlap.  Repeated lines go whatever their
+    length.  Within a line, sentences of fewer than ``min_words`` words only go together with repeated
+    neighbours.  Texts may be of any length.  Case, white space and punctuation do not matter.  Null and
+    empty texts have no units.  Rows that repeat a doc_id are one text's copies: only their first place in
+    the order of doc_id and start counts, so they stay whole unless an earlier document holds their units.
+    Other columns are not read.
     """
     spans = repeated_units(docs, min_words).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "kept_doc_id", "kept_start"))).alias("removed"))

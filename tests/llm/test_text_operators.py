@@ -50,8 +50,8 @@ def test_line_dedup_keeps_first_occurrence(spark):
     line = "this line has quite enough words in it"
     rows = [(3, f"Other words. {line.upper()}! The end"), (1, f"{line}\nsomething else here"), (2, None), (4, "short line\nshort line")]
     out = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string"), min_words=5).collect()
-    assert [r.doc_id for r in out] == [3]
-    assert out[0].text == "Other words. The end"
+    out.sort(key=lambda r: r.doc_id)
+    assert [(r.doc_id, r.text) for r in out] == [(3, "Other words. The end"), (4, "short line\n")]
     assert out[0].removed[0].kept_doc_id == 1 and out[0].removed[0].kept_start == 0
 
 
@@ -86,6 +86,12 @@ def test_line_dedup_leaves_single_common_sentences(spark):
     assert [(r.doc_id, " ".join(r.text.split())) for r in out] == [(3, "Some say so. Others do not.")]
 
 
+def test_line_dedup_removes_repeated_lines_of_any_length(spark):
+    rows = [(1, "Contents\nRed sun. Cold sea.\nOne page"), (2, "CONTENTS\nAnother page\n- Red sun, cold sea!"), (3, "Red sun. Warm sea."), (4, "Yes\nContents\nNo\nYes")]
+    out = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split("\n") for r in out} == {2: ["", "Another page", ""], 4: ["Yes", "", "No", ""]}
+
+
 def test_packing_with_few_known_words_gives_the_same_tokens(monkeypatch):
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), made_up(450)
     want = packing.WordEncoder(path).encode(texts, 2)
