@@ -168,6 +168,26 @@ def test_suffix_dedup_equals_brute_force(docs, texts):
         assert bytes(got[doc].kept) == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
+def test_suffix_dedup_sorts_only_what_may_repeat_and_compares_parts(spark, monkeypatch):
+    """A passage with ever new surroundings has more text than is sorted at once; the texts are made up for the test."""
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 3000)
+    fresh, (passage,) = made_up(90, 31), made_up(1, 32)
+    texts = {i: t[:150] + passage[:140] + t[150:] for i, t in enumerate(fresh)} | {100: "=" * 5000, 101: "ab-" * 70, 102: "\0" * 300}
+    names, _ = suffix_dedup._named_runs(np.frombuffer(" ".join(fresh).encode(), np.uint8))
+    assert len(names) < len(" ".join(fresh)) / 25
+    rows = spark.createDataFrame([*texts.items(), (None, "no id " * 60)], "doc_id long, text string")
+    got = {r.doc_id: r for r in suffix_dedup.remove_repeated_bytes(rows.repartition(3)).collect()}
+    seen = set()
+    for doc, data in ((doc, t.encode()) for doc, t in sorted(texts.items())):
+        gone = np.zeros(len(data), bool)
+        for i in range(len(data) - 99):
+            if data[i:i + 100] in seen:
+                gone[i:i + 100] = True
+            seen.add(data[i:i + 100])
+        assert bytes(got[doc].kept) == np.frombuffer(data, np.uint8)[~gone].tobytes()
+    assert bytes(got[None].kept) == b"no id " * 60
+
+
 @pytest.mark.parametrize("cut", ["", r"\B\w"])  # the second leaves first letters, all of them very frequent words
 def test_language_model_is_a_distribution_and_equals_brute_force(docs, texts, cut):
     rows = docs.dropDuplicates(["doc_id"])
