@@ -1,26 +1,27 @@
 """Perplexity under an interpolated modified Kneser-Ney trigram model of the corpus itself.
 
 The model is counted in Spark and written as sorted arrays to the shared checkpoint folder,
-one file per shard.  Workers map the files into memory and look up only what their texts
-need, so neither the driver nor a worker ever holds the whole model.
-
-Words are numbered by the order of their hashes.  A pair of words is one number, made of
-both.  Pairs are dealt to shards by their first word, which keeps a word's continuations
-together; those of very frequent words are spread over all shards.  Triples are dealt by their
-first two words in the same way.  Only triples are counted as they occur; a pair counts
+one file per shard and order.  Workers map the files into memory and look up only what their
+texts need, so neither the driver nor a worker ever holds the whole model.
+
+Words are numbered by how often they occur, so that most numbers are small and compress well.
+A pair of words is one number, made of both.  Pairs are dealt to shards by their first word,
+and those of very frequent words by both.  A triple lies in the shard of its first two words, whose
+place among that shard's pairs tells where their continuations are; if both are very
+frequent, it is dealt by its last word instead.  Only triples are counted as they occur; a pair counts
 the different words before it, and a word those before it.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cache, cached_property
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,36 @@ from pyspark.sql import functions as F
 from relfeat.session import local_path, work_path
 
 END = b""  # stands before and after every text; no word is empty
-CACHED_WORDS = 600_000
-PAIRS_AT_ONCE = 3_000_000
-PAIRS_PER_SHARD = 4_000_000
-TOKENS_AT_ONCE = 400_000
+BYTES_AT_ONCE = 6 << 20
+COUNTS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 3_000_000
+TOKENS_PER_SHARD = 4_000_000
+OPEN_FILES = 400
+
 
+@dataclass
+class Texts:
+    """Some texts as places in a list of their different words. Words are in lower case (A to Z only); an end follows each text."""
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words in lower case (A to Z only), then the end of the text."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
+    ids: pa.Array
+    words: list[bytes]
+    of: np.ndarray  # each token's place in ``words``
+    starts: np.ndarray  # where each text begins
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
+    """A bounded number of bytes at a time, or one longer text."""
+    for b in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // BYTES_AT_ONCE, prepend=-1)).tolist()
+        for i, j in zip(cuts, [*cuts[1:], b.num_rows]):
+            text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(b["text"].slice(i, j - i), "")))
+            text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(text, "", " "))  # the last space is followed by END
+            tokens = pc.ascii_split_whitespace(text)
+            words = tokens.flatten().dictionary_encode()
+            yield Texts(b["doc_id"].slice(i, j - i) if "doc_id" in b.schema.names else None,
+                        words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy(),
+                        np.cumsum([0, *pc.list_value_length(tokens).to_pylist()[:-1]]))
 
 
 def _digests(words: list[bytes]) -> np.ndarray:
@@ -45,207 +67,284 @@ def _digests(words: list[bytes]) -> np.ndarray:
 
 
 def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Writes arrays that appear all at once, so that a repeated task does no harm."""
+    """Writes arrays as one file that appears all at once, so that a repeated task does no harm."""
     os.makedirs(folder, exist_ok=True)
-    for key, values in arrays.items():
-        whole = f"{folder}/{name}.{key}.npy"
-        part = f"{whole}.{TaskContext.get().taskAttemptId()}"
-        with open(part, "wb") as f:
-            np.save(f, values)
-        os.replace(part, whole)
+    part = f"{folder}/{name}.{TaskContext.get().taskAttemptId()}"
+    columns = [pa.ListArray.from_arrays(pa.array([0, x.size], pa.int32()), pa.array(x.ravel())) for x in arrays.values()]
+    rows = pa.RecordBatch.from_arrays(columns, list(arrays))
+    with pa.OSFile(part, "wb") as f, pa.ipc.new_file(f, rows.schema) as out:
+        out.write_batch(rows)
+    os.replace(part, f"{folder}/{name}")
 
 
-@cache
-def _open(path: str) -> np.ndarray:
-    return np.load(path, mmap_mode="r")
+@lru_cache(OPEN_FILES)
+def _open(path: str) -> dict[str, np.ndarray] | None:
+    """The arrays of a file, mapped into memory; none if nothing was dealt to it."""
+    if not os.path.exists(path):
+        return None
+    rows = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+    return {name: rows[name].values.to_numpy() for name in rows.schema.names}
 
 
-@dataclass
-class Words:
-    """The vocabulary: files of sorted digests with counts. A word's number is its place over all files."""
+def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The different keys (from 0), each with its places in order."""
+    if len(keys):
+        order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+        for here in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+            yield int(keys[here[0]]), here
 
-    folder: str
-    files: list[tuple[int, int, int]]  # number of the file, its words, its first digest
-    total: int  # tokens
 
-    @cached_property
-    def starts(self) -> np.ndarray:
-        return np.cumsum([0, *(n for _, n, _ in self.files)])
+def _begins(*ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin in columns of numbers from 0."""
+    return np.flatnonzero(np.logical_or.reduce([np.diff(x, prepend=-1) != 0 for x in ordered]))
 
-    def find(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and counts of the words; -1 and 0 for unknown ones."""
-        ids, counts = np.full(len(digests), -1, np.int64), np.zeros(len(digests), np.int64)
-        of = np.searchsorted(np.array([first for _, _, first in self.files], np.int64), digests, "right") - 1
-        for k in np.unique(of[of >= 0]):
-            here = np.flatnonzero(of == k)
-            known = _open(f"{self.folder}/words-{self.files[k][0]}.digest.npy")
-            at = np.minimum(np.searchsorted(known, digests[here]), len(known) - 1)
-            hit = known[at] == digests[here]
-            ids[here[hit]] = self.starts[k] + at[hit]
-            counts[here[hit]] = _open(f"{self.folder}/words-{self.files[k][0]}.count.npy")[at[hit]]
-        return ids, counts
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in order and how often each occurs."""
+    values = np.sort(values)
+    at = _begins(values)
+    return values[at], np.diff(at, append=len(values))
 
-@dataclass
-class Shards:
-    """How pairs are dealt out: by their first word, or by both words if the first is very frequent."""
 
-    n: int
-    frequent: np.ndarray  # sorted numbers of such words, at most a few per shard
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order and the sums of their counts (or rows of counts)."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[at], np.add.reduceat(n[order].astype(np.int64), at)
+
 
-    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        spread = np.isin(first, self.frequent)
-        return (first * 0x9E3779B1 + np.where(spread, second * 0x85EBCA77, 0) >> 7) % self.n
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of numbers in a sorted array, and whether they are there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
 
 
-    def of_triples(self, pairs: np.ndarray, third: np.ndarray, size: int) -> np.ndarray:
-        spread = self.spreads(pairs, size)
-        return ((pairs % size) * 0x9E3779B1 + (pairs // size) * 0xC2B2AE3D + np.where(spread, third * 0x85EBCA77, 0) >> 7) % self.n
+def _find_between(known: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same, each number within a sorted stretch of its own."""
+    low, stop, left = low.astype(np.int64), high.astype(np.int64), np.flatnonzero(low < high)
+    high = stop.copy()
+    while len(left):
+        middle = (low[left] + high[left]) >> 1
+        less = known[middle] < wanted[left]
+        low[left[less]] = middle[less] + 1
+        high[left[~less]] = middle[~less]
+        left = left[low[left] < high[left]]
+    hit = low < stop
+    hit[hit] = known[low[hit]] == wanted[hit]
+    return low, hit
+
+
+def _small(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
-    def spreads(self, pairs: np.ndarray, size: int) -> np.ndarray:
-        """Whether triples that begin with the pair are spread over all shards: if both words are very frequent."""
-        return np.isin(pairs // size, self.frequent) & np.isin(pairs % size, self.frequent)
+
+def _bytes(n: np.ndarray, name: str = "n") -> dict[str, np.ndarray]:
+    """Counts in one byte each, and the few large ones apart."""
+    large = np.flatnonzero(n > 254)
+    return {name: np.minimum(n, 255).astype(np.uint8), f"{name}_large": large, f"{name}_counts": n[large]}
+
+
+def _counts(file: dict[str, np.ndarray], at: np.ndarray, name: str = "n") -> np.ndarray:
+    n = file[name][at].astype(np.int64)
+    large = np.flatnonzero(n == 255)
+    n[large] = file[f"{name}_counts"][np.searchsorted(file[f"{name}_large"], at[large])]
+    return n
+
+
+def _kinds(rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Rows of counts as numbers of different rows, since nearly all are alike; those with large counts stand for themselves."""
+    small, steps = rows.max(axis=1, initial=0) < 256, 8 * np.arange(rows.shape[1])
+    keys = (rows[small] << steps).sum(axis=1)
+    known = _runs(keys)[0]
+    kind = np.empty(len(rows), np.int64)
+    kind[small], kind[~small] = np.searchsorted(known, keys), len(known) + np.arange(len(rows) - len(keys))
+    return {"kind": _small(kind), "kinds": np.concatenate([known[:, None] >> steps & 255, rows[~small]])}
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """The numbers byte by byte: the upper bytes are nearly all zero and compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The numbers byte by byte, compressed: the upper bytes are nearly all zero."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _numbers(column: pa.ChunkedArray, kind: str, steps: bool = False) -> np.ndarray:
     """All numbers of a column of ``_planes``; with ``steps``, these are the differences of each row's numbers."""
-    rows = (np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-            for x in column)
+    def read(packed: bytes) -> np.ndarray:
+        raw = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+        return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+    rows = (read(x.as_py()) for x in column)
     return np.concatenate([np.cumsum(x) if steps else x for x in rows])
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+FACTS = ["total", "n1", "n2", "n3"]
 
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(_digests(list(seen))), pa.array(list(seen.values()), pa.int64())],
-                                              ["word", "n"])
-        for b in batches:
-            for text in b.column("text").to_pylist():
-                seen.update(tokens(text))
-                if len(seen) > CACHED_WORDS:
-                    yield out()
-                    seen.clear()
-        yield out()
 
-    return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _facts(n: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per context, whose continuations begin ``at``: the sum of their counts, and how many count 1, 2, and more."""
+    return np.stack([np.add.reduceat(x, at, dtype=np.int64) for x in (n, n == 1, n == 2, n > 2)], axis=1) if len(at) else (
+        np.empty((0, 4), np.int64))
+
+
+def _spectrum(n: np.ndarray) -> np.ndarray:
+    """The sum of counts, and how many are 1, 2, 3, 4, and more than 2."""
+    return np.array([n.sum(), *((n == k).sum() for k in range(1, 5)), (n > 2).sum()], np.int64)
+
+
+@dataclass
+class Words:
+    """The vocabulary: files of sorted digests with counts. A word's number grows with its rank by frequency within its file."""
+
+    folder: str
+    files: list[tuple[int, int, int]]  # number of the file, its words, its first digest
+    total: int  # tokens
+
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        return np.array([first for _, _, first in self.files], np.int64)
+
+    @property
+    def different(self) -> int:
+        return sum(n for _, n, _ in self.files)
+
+    @property
+    def size(self) -> int:
+        """More than any word's number."""
+        return len(self.files) * max(n for _, n, _ in self.files)
+
+    def find(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and counts of the words; -1 and 0 for unknown ones."""
+        ids, counts = np.full(len(digests), -1, np.int64), np.zeros(len(digests), np.int64)
+        for k, here in _groups(np.searchsorted(self.firsts, digests, "right")):
+            if k:
+                file = _open(f"{self.folder}/words-{self.files[k - 1][0]}")
+                at, hit = _find(file["digest"], digests[here])
+                ids[here[hit]] = file["rank"][at[hit]].astype(np.int64) * len(self.files) + k - 1
+                counts[here[hit]] = file["count"][at[hit]]
+        return ids, counts
 
+    def frequent(self, spark: SparkSession, least: int) -> np.ndarray:
+        """Sorted numbers of the end and of words that make up a notable part of a shard; there can only be a few per shard."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                for k in b["id"].to_pylist():
+                    file = _open(f"{self.folder}/words-{self.files[k][0]}")
+                    found = file["rank"][file["count"] > least].astype(np.int64) * len(self.files) + k
+                    yield pa.RecordBatch.from_arrays([pa.array(found)], ["id"])
+
+        found = [r.id for r in spark.range(len(self.files)).mapInArrow(run, "id long").collect()]
+        return np.array(sorted({*found, self.end}), np.int64)
+
+    @cached_property
+    def end(self) -> int:
+        return int(self.find(_digests([END]))[0][0])
+
+
+def _store_words(texts: DataFrame, folder: str) -> Words:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for some in _texts(batches):
+            held.append((_digests(some.words), np.bincount(some.of, minlength=len(some.words))))
+            if sum(len(n) for _, n in held) > COUNTS_AT_ONCE:
+                held = [_summed(*map(np.concatenate, zip(*held)))]
+                if len(held[0][0]) > COUNTS_AT_ONCE // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["word", "n"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(*map(np.concatenate, zip(*held)))], ["word", "n"])
 
-def _store_words(counts: DataFrame, folder: str) -> Words:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, pa.schema([("word", pa.int64()), ("n", pa.int64())]))
         if len(rows):
             part, digest, n = TaskContext.get().partitionId(), rows["word"].to_numpy(), rows["n"].to_numpy()
-            _save(folder, f"words-{part}", digest=digest, count=n)
+            rank = np.empty(len(n), np.int64)
+            rank[np.argsort(-n, kind="stable")] = np.arange(len(n))
+            _save(folder, f"words-{part}", digest=digest, count=_small(n), rank=_small(rank))
             yield pa.RecordBatch.from_pylist([{"part": part, "words": len(n), "first": int(digest[0]), "tokens": int(n.sum())}])
 
+    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     ordered = counts.repartitionByRange("word").sortWithinPartitions("word")
-    files = sorted(ordered.mapInArrow(write, "part long, words long, first long, tokens long").collect())
+    files = ordered.mapInArrow(write, "part long, words long, first long, tokens long").collect()
+    files = sorted(files, key=lambda f: f["first"])
     return Words(folder, [(f["part"], f["words"], f["first"]) for f in files], sum(f["tokens"] for f in files))
 
 
 @dataclass
-class Encoder:
-    """Gives texts as places in a table of the words met so far, which is emptied when it grows too large."""
-
-    words: Words
-    known: dict[bytes, int] = field(default_factory=dict)
-    ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-
-    def places(self, texts: list[list[bytes]]) -> np.ndarray:
-        new = {w for t in texts for w in t if w not in self.known}
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.ids, self.counts = {}, self.ids[:0], self.counts[:0]
-            new = {w for t in texts for w in t}
-        ids, counts = self.words.find(_digests(ordered := list(new)))
-        self.known.update(zip(ordered, range(len(self.ids), len(self.ids) + len(ids))))
-        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
-        return np.fromiter((self.known[w] for t in texts for w in t), np.int64, sum(map(len, texts)))
+class Shards:
+    """How pairs and triples are dealt out."""
 
+    n: int
+    size: int
+    frequent: np.ndarray  # sorted numbers of such words, at most a few per shard
 
-_ENCODERS: dict[str, Encoder] = {}
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """By the first word, or by both words if the first is very frequent."""
+        first, second = pairs // self.size, pairs % self.size
+        return (first * 0x9E3779B1 + np.where(np.isin(first, self.frequent), second * 0x85EBCA77, 0) >> 7) % self.n
 
+    def of_triples(self, pairs: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Like their first two words, or by the last if those are spread."""
+        return np.where(self.spreads(pairs), (third * 0x9E3779B1 >> 7) % self.n, self.of(pairs))
 
-def _encoder(words: Words) -> Encoder:
-    """One for all tasks of a worker, so that these share its words."""
-    if words.folder not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[words.folder] = Encoder(words)
-    return _ENCODERS[words.folder]
+    def spreads(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether triples that begin with the pair are spread over all shards: if both words are very frequent."""
+        return np.isin(pairs // self.size, self.frequent) & np.isin(pairs % self.size, self.frequent)
 
 
-def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]]]]:
-    """Ids and tokens of the texts, a bounded number of tokens at a time (or one longer text)."""
-    ids, some, n = [], [], 0
-    for b in batches:
-        for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
-            ids.append(doc)
-            some.append(tokens(text.as_py()))
-            n += len(some[-1])
-            if n >= TOKENS_AT_ONCE:
-                yield ids, some
-                ids, some, n = [], [], 0
-    if ids:
-        yield ids, some
-
-
-def _before(of: np.ndarray, texts: list[list[bytes]], end: int) -> np.ndarray:
+def _before(of: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
     """Each token's predecessor; the end mark for the first of a text."""
     out = np.roll(of, 1)
-    out[np.cumsum([0, *(len(t) for t in texts[:-1])])] = end
+    out[starts] = end
     return out
 
 
-FACTS = ["total", "n1", "n2", "n3", "n4", "n5"]
-
-
-def _facts(n: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
-    """Per context, whose continuations begin ``at``: the sum of their counts, and how many count 1, 2, 3, 4, and more."""
-    return {"total": np.add.reduceat(n, at),
-            **{f"n{k}": np.add.reduceat(((n == k) if k < 5 else (n > 4)).astype(np.int64), at) for k in range(1, 6)}}
+def _different_triples(ids: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+    """First, second and third words of the different triples of some texts, in order, and their counts."""
+    used = _runs(ids)[0]
+    third = np.searchsorted(used, ids)
+    second = _before(third, starts, int(np.searchsorted(used, end)))
+    first = _before(second, starts, int(np.searchsorted(used, end)))
+    if len(used) < 1 << 21:  # three places fit into one number, which sorts much faster
+        key = np.sort(first << 42 | second << 21 | third)
+        at = _begins(key)
+        n, key = np.diff(at, append=len(key)), key[at]
+        first, second, third = key >> 42, key >> 21 & (1 << 21) - 1, key & (1 << 21) - 1
+    else:
+        order = np.lexsort((third, second, first))
+        at = _begins(first[order], second[order], third[order])
+        n, order = np.diff(at, append=len(order)), order[at]
+        first, second, third = first[order], second[order], third[order]
+    return used[first], used[second], used[third], n
 
 
 def _count_triples(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
     """Counts of word triples, written as sorted arrays per shard.
 
-    A triple is stored as the place of its first two words among the shard's contexts, and its last word, in one number.
-    Returns two kinds of rows: packed counts of the different words before each pair, by the ``shard`` of the pair; and
-    facts of contexts (``id``) that are spread over shards, and of all contexts together (-1).
+    The continuations of a pair are a stretch of last words; the stretches are in the order of the pairs.
+    Triples of spread pairs are stored apart, as the place of the pair and the last word in one number.
+    Returns packed counts of the different words before each pair, by the ``shard`` of the pair.
     """
-    size = int(words.starts[-1])
+    size = shards.size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, n_held = _encoder(words), [], 0
-        end = int(words.find(_digests([END]))[0][0])
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        n_held = 0
 
         def out() -> Iterator[pa.RecordBatch]:
-            pairs, third = (np.concatenate(x) for x in zip(*held))
-            part = shards.of_triples(pairs, third, size)
-            order = np.lexsort((third, pairs, part))
-            part, pairs, third = part[order], pairs[order], third[order]
-            at = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(third, prepend=-1) != 0))
-            n = np.diff(at, append=len(pairs)).astype("<u4")
-            part, pairs, third = part[at], pairs[at], third[at]
-            cuts = np.searchsorted(part, np.arange(shards.n + 1))
-            for s in np.unique(part):
-                here = slice(cuts[s], cuts[s + 1])
+            first, second, third, n = _different_triples(*map(np.concatenate, zip(*held)), words.end)
+            pairs = first * size + second
+            for s, here in _groups(shards.of_triples(pairs, third)):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(s)], pa.int32()), pa.array([_planes(np.diff(pairs[here], prepend=0))]),
-                     pa.array([_planes(third[here])]), pa.array([_planes(n[here])])], ["shard", "pairs", "third", "n"])
-
-        for _, some in _some_texts(batches):
-            ids = (places := encoder.places(some), encoder.ids[places])[1]
-            before = _before(ids, some, end)
-            held.append((_before(before, some, end) * size + before, ids))
-            n_held += len(ids)
-            if n_held >= PAIRS_AT_ONCE:
+                    [pa.array([s], pa.int32()), pa.array([_planes(np.diff(pairs[here], prepend=0))]),
+                     pa.array([_planes(third[here].astype("<u4") if size < 1 << 32 else third[here])]),
+                     pa.array([_planes(n[here].astype("<u4"))])], ["shard", "pairs", "third", "n"])
+
+        for some in _texts(batches):
+            held.append((words.find(_digests(some.words))[0][some.of], some.starts + n_held))
+            n_held += len(some.of)
+            if n_held >= TOKENS_AT_ONCE:
                 yield from out()
                 held, n_held = [], 0
         if held:
@@ -253,123 +352,103 @@ def _count_triples(texts: DataFrame, words: Words, shards: Shards) -> DataFrame:
 
     def merge(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        pairs, third, n = _numbers(group["pairs"], "<i8", True), _numbers(group["third"], "<i8"), _numbers(group["n"], "<u4")
-        order = np.lexsort((third, pairs))
-        pairs, third = pairs[order], third[order]
-        begins = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(third, prepend=-1) != 0))
-        pairs, third, n = pairs[begins], third[begins], np.add.reduceat(n[order].astype(np.int64), begins)
-        at = np.flatnonzero(np.diff(pairs, prepend=-1))
-        contexts, facts = pairs[at], _facts(n, at)
-        place = np.repeat(np.arange(len(at)), np.diff(at, append=len(pairs)))
-        _save(words.folder, f"triples-{shard}", triple=place * size + third, count=n.astype("<u4") if n.max() < 1 << 32 else n,
-              context=contexts, **{k: v.astype("<u4") if v.max() < 1 << 32 else v for k, v in facts.items()})
-
-        follow, counts = np.unique(pairs % size * size + third, return_counts=True)
-        part = shards.of(follow // size, follow % size)
-        order = np.argsort(part, kind="stable")
-        part, follow, counts = part[order], follow[order], counts[order].astype("<u4")
-        cuts = np.searchsorted(part, np.arange(shards.n + 1))
-        to = np.unique(part)
-        packs = pa.table({"shard": pa.array(to, pa.int32()),
-                          "pairs": pa.array([_planes(np.diff(follow[cuts[s]:cuts[s + 1]], prepend=0)) for s in to], pa.binary()),
-                          "n": pa.array([_planes(counts[cuts[s]:cuts[s + 1]]) for s in to], pa.binary())})
-        spread = shards.spreads(contexts, size)
-        known = pa.table({"id": np.append(contexts[spread], -1), **{k: np.append(v[spread], v.sum()) for k, v in facts.items()}})
-        whole = pa.schema([*packs.schema, *known.schema])
-        return pa.concat_tables([packs, known], promote_options="default").select(whole.names)
+        pairs, n = _numbers(group["pairs"], "<i8", True), _numbers(group["n"], "<u4")
+        third = _numbers(group["third"], "<u4" if size < 1 << 32 else "<i8").astype(np.int64)
+        known = _runs(pairs)[0]
+        triples, n = _summed(np.searchsorted(known, pairs) * size + third, n)
+        place, third = triples // size, triples % size
+        spread = shards.spreads(known)
+        apart = spread[place]
+        at, own = _begins(place[~apart]), n[~apart]
+        new_place = np.cumsum(spread) - 1
+        _save(words.folder, f"triples-{shard}", third=_small(third[~apart]), start=_small(np.append(at, len(own))), **_bytes(own),
+              **_kinds(_facts(own, at)), spread=known[spread], apart=new_place[place[apart]] * size + third[apart],
+              **_bytes(n[apart], "m"), facts=_facts(n[apart], _begins(place[apart])), spectrum=_spectrum(n))
+        follow, n = _runs(known[place] % size * size + third)
+        packs = [(s, _planes(np.diff(follow[here], prepend=0)), _planes(n[here].astype("<u4"))) for s, here in _groups(shards.of(follow))]
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*packs), (pa.int32(), pa.binary(), pa.binary()))], ["shard", "pairs", "n"])
 
     parts = texts.mapInArrow(run, "shard int, pairs binary, third binary, n binary")
-    return parts.groupBy("shard").applyInArrow(
-        merge, "shard int, pairs binary, n binary, id long, " + ", ".join(f"{c} long" for c in FACTS))
+    return parts.groupBy("shard").applyInArrow(merge, "shard int, pairs binary, n binary")
 
 
-def _count_pairs(parts: DataFrame, words: Words) -> DataFrame:
+def _count_pairs(parts: DataFrame, words: Words, shards: Shards) -> DataFrame:
     """Counts of the different words before each pair, written as one sorted array per shard.
 
-    Returns what the model needs to know of each word ``id``: as the first of a pair, the sum of these counts and how many
-    are one, two, three, four and more (n1 to n5); as the second, how many words it follows.
+    Returns packed facts on words, dealt by their numbers: as the first of a pair, the facts on these counts; as the
+    second, how many words it follows.
     """
-    size = int(words.starts[-1])
+    size = shards.size
 
     def merge(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        pairs, n = _numbers(group["pairs"], "<i8", True), _numbers(group["n"], "<u4")
-        order = np.argsort(pairs, kind="stable")
-        pairs = pairs[order]
-        begins = np.flatnonzero(np.diff(pairs, prepend=-1))
-        pairs, n = pairs[begins], np.add.reduceat(n[order].astype(np.int64), begins)
-        _save(words.folder, f"pairs-{shard}", pair=pairs, count=n.astype("<u4") if n.max() < 1 << 32 else n)
+        pairs, n = _summed(_numbers(group["pairs"], "<i8", True), _numbers(group["n"], "<u4"))
         first, second = pairs // size, pairs % size
-        at = np.flatnonzero(np.diff(first, prepend=-1))
-        after, follows = np.unique(second, return_counts=True)
-        return pa.table({"id": np.concatenate([first[at], after]),
-                         **{k: np.concatenate([v, np.zeros(len(after), np.int64)]) for k, v in _facts(n, at).items()},
-                         "follows": np.concatenate([np.zeros(len(at), np.int64), follows])})
+        # Nothing follows an end, and triples of spread pairs are elsewhere: these pairs have no stretch of last words.
+        _save(words.folder, f"pairs-{shard}", pair=pairs, **_bytes(n), spectrum=_spectrum(n),
+              without=_small(np.flatnonzero((second == words.end) | shards.spreads(pairs))))
+        at, (after, follows) = _begins(first), _runs(second)
+        facts = np.zeros((len(at) + len(after), 5), np.int64)
+        facts[:len(at), :4], facts[len(at):, 4] = _facts(n, at), follows
+        ids, facts = _summed(np.append(first[at], after), facts)
+        packs = [(s, _planes(np.diff(ids[here], prepend=0)), _planes(np.ascontiguousarray(facts[here].T).ravel()))
+                 for s, here in _groups(ids % shards.n)]
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*packs), (pa.int32(), pa.binary(), pa.binary()))], ["shard", "ids", "facts"])
+
+    return parts.groupBy("shard").applyInArrow(merge, "shard int, ids binary, facts binary")
+
+
+def _store_singles(parts: DataFrame, words: Words, shards: Shards) -> DataFrame:
+    """Writes the facts on words, in the order of their numbers."""
+    def merge(group: pa.Table) -> pa.Table:
+        shard = group["shard"][0].as_py()
+        facts = np.concatenate([_numbers(x, "<i8").reshape(5, -1).T for x in ([y] for y in group["facts"])])
+        ids, facts = _summed(_numbers(group["ids"], "<i8", True), facts)
+        whole = np.zeros((ids[-1] // shards.n + 1, 5), np.int64)
+        whole[ids // shards.n] = facts
+        _save(words.folder, f"singles-{shard}", **_kinds(whole), spectrum=_spectrum(facts[:, 4]))
+        return group.select(["shard"]).slice(0, 1)
+
+    return parts.groupBy("shard").applyInArrow(merge, "shard int")
 
-    counted = parts.groupBy("shard").applyInArrow(merge, "id long, " + ", ".join(f"{c} long" for c in [*FACTS, "follows"]))
-    return counted.groupBy("id").agg(*(F.sum(c).alias(c) for c in counted.columns if c != "id"))
 
+def _spectra(spark: SparkSession, words: Words, shards: Shards) -> list[np.ndarray]:
+    """The counts of counts of triples, pairs and words, over all shards."""
+    names, columns = ["triples", "pairs", "singles"], [f"c{k}" for k in range(6)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for s in b["id"].to_pylist():
+                for name in names:
+                    if file := _open(f"{words.folder}/{name}-{s}"):
+                        yield pa.RecordBatch.from_pylist([{"name": name, **dict(zip(columns, file["spectrum"].tolist()))}])
+
+    rows = spark.range(shards.n).mapInArrow(read, "name string, " + ", ".join(f"{c} long" for c in columns))
+    sums = {r[0]: np.array(r[1:]) for r in rows.groupBy("name").agg(*(F.sum(c) for c in columns)).collect()}
+    return [sums[name] for name in names]
+
+
+def _store_spread(spark: SparkSession, words: Words, shards: Shards) -> list[tuple[int, int]]:
+    """Writes the facts on pairs whose triples are spread over shards; returns each file's first pair and number."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for s in b["id"].to_pylist():
+                if file := _open(f"{words.folder}/triples-{s}"):
+                    yield pa.RecordBatch.from_arrays([pa.array(file["spread"]), *map(pa.array, file["facts"].reshape(-1, 4).T)], ["id", *FACTS])
 
-def _store_spread(facts: DataFrame, folder: str) -> list[tuple[int, int]]:
-    """Writes the facts of contexts whose triples are spread over shards; returns each file's first context and number."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, pa.schema([(c, pa.int64()) for c in ["id", *FACTS]]))
         if len(rows):
             part = TaskContext.get().partitionId()
-            _save(folder, f"spread-{part}", context=rows["id"].to_numpy(), **{c: rows[c].to_numpy() for c in FACTS})
+            _save(words.folder, f"spread-{part}", pair=rows["id"].to_numpy(), facts=np.stack([rows[c].to_numpy() for c in FACTS], axis=1))
             yield pa.RecordBatch.from_pylist([{"part": part, "first": rows["id"][0].as_py()}])
 
+    facts = spark.range(shards.n).mapInArrow(read, "id long, " + ", ".join(f"{c} long" for c in FACTS))
     summed = facts.groupBy("id").agg(*(F.sum(c).alias(c) for c in FACTS))
     files = summed.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, "part long, first long").collect()
     return sorted((f["first"], f["part"]) for f in files)
 
 
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of numbers in a sorted array, and whether they are there."""
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return at, known[at] == wanted
-
-
-@dataclass
-class Triples:
-    """The highest order of the model, as looked up by workers."""
-
-    folder: str
-    size: int
-    shards: Shards
-    spread: list[tuple[int, int]]
-    discounts: np.ndarray
-
-    def refine(self, pairs: np.ndarray, third: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probabilities of words after pairs of words (-1: unknown), given those after the second word alone."""
-        n, total, taken = (np.zeros(len(pairs), kind) for kind in (np.int64, np.int64, np.float64))
-
-        def note(here: np.ndarray, name: str, at: np.ndarray) -> None:
-            get = lambda c: _open(f"{self.folder}/{name}.{c}.npy")[at].astype(np.int64)
-            total[here] = get("total")
-            taken[here] = self.discounts[1] * get("n1") + self.discounts[2] * get("n2") + self.discounts[3] * (
-                get("n3") + get("n4") + get("n5"))
-
-        order = np.lexsort((third, pairs))  # neighbours lie close together in the files
-        order = order[pairs[order] >= 0]
-        shard, spread = self.shards.of_triples(pairs[order], third[order], self.size), self.shards.spreads(pairs[order], self.size)
-        for s in np.unique(shard):
-            if os.path.exists(f"{self.folder}/triples-{s}.context.npy"):
-                here, apart = order[shard == s], ~spread[shard == s]
-                at, hit = _find(_open(f"{self.folder}/triples-{s}.context.npy"), pairs[here])
-                note(here[hit & apart], f"triples-{s}", at[hit & apart])
-                here, at = here[hit], at[hit]
-                at, hit = _find(_open(f"{self.folder}/triples-{s}.triple.npy"), np.where(third[here] >= 0, at * self.size + third[here], -1))
-                n[here[hit]] = _open(f"{self.folder}/triples-{s}.count.npy")[at[hit]]
-        order = order[spread]
-        file = np.searchsorted(np.array([first for first, _ in self.spread], np.int64), pairs[order], "right") - 1
-        for k in np.unique(file[file >= 0]):
-            here, name = order[file == k], f"spread-{self.spread[k][1]}"
-            at, hit = _find(_open(f"{self.folder}/{name}.context.npy"), pairs[here])
-            note(here[hit], name, at[hit])
-        return np.where(total > 0, (n - self.discounts[np.minimum(n, 3)] + taken * lower) / np.maximum(total, 1), lower)
-
-
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What is taken off counts of 0, 1, 2, and 3 or more (Chen and Goodman, 1998)."""
     n1, n2, n3 = max(n1, 1), max(n2, 1), max(n3, 1)
@@ -378,29 +457,80 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.clip(found, [0, 0.05, 0.1, 0.15], [0, 0.95, 1.9, 2.85])  # tiny corpora give odd estimates
 
 
-def _store_weights(facts: DataFrame, words: Words) -> tuple[np.ndarray, float, list[tuple[int, int]]]:
-    """Writes each word's probability without context and the weight it passes on to that of its successor."""
-    sums = facts.agg(*(F.sum(f"n{k}").alias(f"n{k}") for k in range(1, 5)), F.sum("follows").alias("all"),
-                     F.count_if(F.col("follows") > 2).alias("f3plus"),
-                     *(F.count_if(F.col("follows") == k).alias(f"f{k}") for k in range(1, 5))).first()
-    pair, single = _discounts(*(sums[f"n{k}"] for k in range(1, 5))), _discounts(*(sums[f"f{k}"] for k in range(1, 5)))
-    unseen = float(single[1] * sums["f1"] + single[2] * sums["f2"] + single[3] * sums["f3plus"]) / sums["all"]
-    unseen /= int(words.starts[-1]) + 1  # shared by all words and the unknown one
+def _refined(n: np.ndarray, facts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probabilities after contexts with the given facts, from those after shorter contexts; contexts without counts add nothing."""
+    total = facts[:, 0]
+    return np.where(total > 0, (n - discounts[np.minimum(n, 3)] + facts[:, 1:4] @ discounts[1:] * lower) / np.maximum(total, 1), lower)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, arrow)
-        if len(rows):
-            follows, part = rows["follows"].to_numpy(), TaskContext.get().partitionId()
-            taken = pair[1] * rows["n1"].to_numpy() + pair[2] * rows["n2"].to_numpy() + pair[3] * sum(
-                rows[f"n{k}"].to_numpy() for k in (3, 4, 5))
-            _save(words.folder, f"weights-{part}", taken=taken,
-                  total=rows["total"].to_numpy(),
-                  alone=(follows - single[np.minimum(follows, 3)]) / sums["all"] + unseen)
-            yield pa.RecordBatch.from_pylist([{"part": part, "first": rows["id"][0].as_py()}])
 
-    arrow = pa.schema([(c, pa.int64()) for c in facts.columns])
-    files = facts.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, "part long, first long").collect()
-    return pair, unseen, sorted((f["first"], f["part"]) for f in files)
+@dataclass
+class Model:
+    """The counted model, as looked up by workers."""
+
+    words: Words
+    shards: Shards
+    spread: list[tuple[int, int]]
+    spectra: list[np.ndarray]  # of triples, pairs and words
+
+    def score(self, some: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, log10 probabilities by smoothed frequency, and those by the model, of all tokens."""
+        folder, size, n_shards = self.words.folder, self.shards.size, self.shards.n
+        for_triples, for_pairs, for_words = (_discounts(*x[1:5].tolist()) for x in self.spectra)
+        types, different = int(self.spectra[2][0]), self.words.different + 1  # with the unknown word
+        unseen = float(for_words[1:] @ self.spectra[2][[1, 2, 5]]) / types / different
+
+        ids, counts = self.words.find(_digests([*some.words, END]))
+        facts = np.zeros((len(ids), 5), np.int64)
+        known = np.flatnonzero(ids >= 0)
+        for s, here in _groups(ids[known] % n_shards):
+            file = _open(f"{folder}/singles-{s}")
+            facts[known[here]] = file["kinds"].reshape(-1, 5)[file["kind"][ids[known[here]] // n_shards]]
+        alone = np.where(ids >= 0, (facts[:, 4] - for_words[np.minimum(facts[:, 4], 3)]) / types, 0) + unseen
+        base = np.log10((counts + 0.5) / (self.words.total + 0.5 * different))
+
+        before = _before(some.of, some.starts, len(some.words))
+        pairs, of = np.unique(np.where((ids[before] >= 0) & (ids[some.of] >= 0), ids[before] * size + ids[some.of], -1), return_inverse=True)
+        n, home = np.zeros(len(pairs), np.int64), self.shards.of(pairs)
+        after = np.full(len(pairs), -1)  # the place of its stretch of last words
+        known = np.flatnonzero(pairs >= 0)
+        for s, here in _groups(home[known]):
+            if file := _open(f"{folder}/pairs-{s}"):
+                at, hit = _find(file["pair"], pairs[known[here]])
+                here, at = known[here[hit]], at[hit]
+                n[here] = _counts(file, at)
+                skipped, without = _find(file["without"], at)
+                after[here] = np.where(without, -1, at - np.searchsorted(file["without"], at))
+        p = _refined(n[of], facts[before], for_pairs, alone[some.of])
+
+        # The pair before a token is that of its predecessor and the word before that.
+        context, third = np.roll(of, 1), ids[some.of]
+        counted, facts = np.zeros(len(of), np.int64), np.zeros((len(of), 4), np.int64)
+        inner = np.ones(len(of), bool)
+        inner[some.starts] = False
+        known = np.flatnonzero(inner & (after[context] >= 0))
+        for s, here in _groups(home[context[known]]):
+            file, here = _open(f"{folder}/triples-{s}"), known[here]
+            at = after[context[here]]
+            facts[here] = file["kinds"].reshape(-1, 4)[file["kind"][at]]
+            at, hit = _find_between(file["third"], file["start"][at], file["start"][at + 1], third[here])
+            counted[here[hit]] = _counts(file, at[hit])
+
+        pair = np.where(inner, pairs[context], self.words.end * size + self.words.end)
+        known = np.flatnonzero((pair >= 0) & self.shards.spreads(pair))
+        for k, here in _groups(np.searchsorted(np.array([first for first, _ in self.spread], np.int64), pair[known], "right")):
+            if k:
+                file, here = _open(f"{folder}/spread-{self.spread[k - 1][1]}"), known[here]
+                at, hit = _find(file["pair"], pair[here])
+                facts[here[hit]] = file["facts"].reshape(-1, 4)[at[hit]]
+        known = known[third[known] >= 0]
+        for s, here in _groups(self.shards.of_triples(pair[known], third[known])):
+            if file := _open(f"{folder}/triples-{s}"):
+                here = known[here]
+                at, hit = _find(file["spread"], pair[here])
+                here, at = here[hit], at[hit]
+                at, hit = _find(file["apart"], at * size + third[here])
+                counted[here[hit]] = _counts(file, at[hit], "m")
+        return counts[some.of], base[some.of], np.log10(_refined(counted, facts, for_triples, p))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -418,76 +548,29 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     stored = work_path(spark, "language-model")
     if "://" in stored and not stored.startswith("file:"):
         raise ValueError(f"the model's files have to lie in a mounted folder, not {stored}")
-    docs, training = docs.select(F.col("doc_id").cast("long"), "text"), training.select(F.col("doc_id").cast("long"), "text")
-    words = _store_words(_count_words(training.select("text")), local_path(stored))
+    docs, training = docs.select(F.col("doc_id").cast("long"), "text"), training.select("text")
+    words = _store_words(training, local_path(stored))
     if not words.files:
         return docs.select("doc_id", F.lit(None).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"),
                            F.lit(0).cast("long").alias("train_tokens"), F.lit(None).cast("double").alias("base_score"),
                            F.lit(None).cast("double").alias("score"))
-    size, total = int(words.starts[-1]), words.total
-    n_shards = 8 + total // PAIRS_PER_SHARD
-    frequent = spark.createDataFrame([(f[0], int(s)) for f, s in zip(words.files, words.starts)], "part long, start long").mapInArrow(
-        _frequent(words.folder, total // (4 * n_shards)), "id long").collect()
-    shards = Shards(n_shards, np.array(sorted(f["id"] for f in frequent), np.int64))
-    facts_path, triples_path = f"{stored}/facts", f"{stored}/triples"
-    _count_triples(training, words, shards).write.parquet(triples_path)
-    counted = spark.read.parquet(triples_path)
-    _count_pairs(counted.filter("shard is not null").select("shard", "pairs", "n"), words).write.parquet(facts_path)
-    often = counted.filter("id = -1").agg(*(F.sum(f"n{k}") for k in range(1, 5))).first()
-    triples = Triples(words.folder, size, shards, _store_spread(counted.filter("id >= 0").select("id", *FACTS), words.folder),
-                      _discounts(*often))
-    pair, unseen, weights = _store_weights(spark.read.parquet(facts_path), words)
+    n_shards = 8 + words.total // TOKENS_PER_SHARD
+    shards = Shards(n_shards, words.size, words.frequent(spark, words.total // (4 * n_shards)))
+    _store_singles(_count_pairs(_count_triples(training, words, shards), words, shards), words, shards).collect()
+    model = Model(words, shards, _store_spread(spark, words, shards), _spectra(spark, words, shards))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, firsts = _encoder(words), np.array([first for first, _ in weights])
-        for docs_, some in _some_texts(batches):
-            places = encoder.places([*some, [END]])
-            used, of = np.unique(places, return_inverse=True)
-            end, of = of[-1], of[:-1]
-            ids, counts = encoder.ids[used], encoder.counts[used]
-            alone, taken, sums = np.full(len(ids), unseen), np.zeros(len(ids)), np.ones(len(ids))
-            file = np.searchsorted(firsts, ids, "right") - 1
-            for k in np.unique(file[ids >= 0]):
-                here = np.flatnonzero((file == k) & (ids >= 0))
-                alone[here] = _open(f"{words.folder}/weights-{weights[k][1]}.alone.npy")[ids[here] - firsts[k]]
-                taken[here] = _open(f"{words.folder}/weights-{weights[k][1]}.taken.npy")[ids[here] - firsts[k]]
-                sums[here] = _open(f"{words.folder}/weights-{weights[k][1]}.total.npy")[ids[here] - firsts[k]]
-            before = _before(of, some, end)
-            pairs, back = np.unique(np.where((ids[before] >= 0) & (ids[of] >= 0), ids[before] * size + ids[of], -1),
-                                    return_inverse=True)
-            seen, shard = np.zeros(len(pairs), np.int64), shards.of(pairs // size, pairs % size)
-            for s in np.unique(shard[pairs >= 0]):
-                here = np.flatnonzero((shard == s) & (pairs >= 0))
-                if os.path.exists(path := f"{words.folder}/pairs-{s}.pair.npy"):
-                    known = _open(path)
-                    at = np.minimum(np.searchsorted(known, pairs[here]), len(known) - 1)
-                    hit = known[at] == pairs[here]
-                    seen[here[hit]] = _open(f"{words.folder}/pairs-{s}.count.npy")[at[hit]]
-            n, c = seen[back], np.maximum(sums[before], 1)
-            p = np.where(ids[before] >= 0, (n - pair[np.minimum(n, 3)] + taken[before] * alone[of]) / c, alone[of])
-            first = _before(before, some, end)
-            p = triples.refine(np.where((ids[first] >= 0) & (ids[before] >= 0), ids[first] * size + ids[before], -1), ids[of], p)
-            cuts = np.cumsum([0, *(len(t) for t in some[:-1])])
-            base = np.log10((counts[of] + 0.5) / (total + 0.5 * (size + 1)))
+        for some in _texts(batches):
+            counts, base, score = model.score(some)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs_, pa.int64()), pa.array([len(t) for t in some], pa.int64()),
-                 pa.array(np.add.reduceat((counts[of] > 0).astype(np.int64), cuts)), pa.array(np.full(len(some), total)),
-                 pa.array(np.add.reduceat(base, cuts)), pa.array(np.add.reduceat(np.log10(p), cuts))],
+                [some.ids, pa.array(np.diff(some.starts, append=len(some.of)), pa.int64()),
+                 pa.array(np.add.reduceat((counts > 0).astype(np.int64), some.starts)), pa.array(np.full(len(some.ids), words.total)),
+                 pa.array(np.add.reduceat(base, some.starts)), pa.array(np.add.reduceat(score, some.starts))],
                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return docs.mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _frequent(folder: str, least: int):
-    """Finds the words that make up a notable part of a shard; there can only be a few per shard."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for part, start in zip(b.column("part").to_pylist(), b.column("start").to_pylist()):
-                found = np.flatnonzero(_open(f"{folder}/words-{part}.count.npy") > least) + start
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["id"])
-    return run
-
-
 def scored_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's probability under a model of four fifths of the documents; the rest is held out."""
     docs = spark.read.parquet(f"{base}/documents.parquet")

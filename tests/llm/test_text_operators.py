@@ -322,6 +322,17 @@ def test_opaque_secrets_of_any_length(spark):
     assert clean[201] == "login: ann [secret]"
 
 
+def test_language_model_files_are_small(spark, tmp_path, monkeypatch):
+    # Random words, made up for the test: nearly all triples differ.
+    rng = random.Random(3)
+    invented = [[f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(500)] for _ in range(200)]
+    triples = {t for words in invented for t in zip(["", "", *words], ["", *words, ""], [*words, ""])}
+    monkeypatch.setattr(kneser_ney, "work_path", lambda *_: str(tmp_path / "model"))
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(invented)], "doc_id long, text string")
+    assert kneser_ney.score_texts(rows, rows).filter("score < 0").count() == len(invented)
+    assert sum(f.stat().st_size for f in (tmp_path / "model").rglob("*") if f.is_file()) < 30 * len(triples)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
