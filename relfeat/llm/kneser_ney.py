@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relfeat.llm.text import slices
 from relfeat.session import local_path, work_path
 
 END = b""  # stands before and after every text; no word is empty
@@ -49,17 +50,13 @@ class Texts:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
     """A bounded number of bytes at a time, or one longer text."""
-    for b in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(size // BYTES_AT_ONCE, prepend=-1)).tolist()
-        for i, j in zip(cuts, [*cuts[1:], b.num_rows]):
-            text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(b["text"].slice(i, j - i), "")))
-            text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(text, "", " "))  # the last space is followed by END
-            tokens = pc.ascii_split_whitespace(text)
-            words = tokens.flatten().dictionary_encode()
-            yield Texts(b["doc_id"].slice(i, j - i) if "doc_id" in b.schema.names else None,
-                        words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy(),
-                        np.cumsum([0, *pc.list_value_length(tokens).to_pylist()[:-1]]))
+    for b in slices(batches, BYTES_AT_ONCE):
+        text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(b["text"], "")))
+        text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(text, "", " "))  # the last space is followed by END
+        tokens = pc.ascii_split_whitespace(text)
+        words = tokens.flatten().dictionary_encode()
+        yield Texts(b["doc_id"] if "doc_id" in b.schema.names else None, words.dictionary.cast(pa.binary()).to_pylist(),
+                    words.indices.to_numpy(), np.cumsum([0, *pc.list_value_length(tokens).to_pylist()[:-1]]))
 
 
 def _digests(words: list[bytes]) -> np.ndarray:

@@ -16,16 +16,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from relfeat.llm.text import slices
 from relfeat.session import work_path
 
 CACHED_BYTES = 240 << 20  # of each worker's known words
 ENTRY_BYTES = 250  # of a known word, besides its letters and ids
-TEXTS_AT_ONCE = 200
+BYTES_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 200
 SIGNS = ".,;:!?%&*$#|<>()[]-"  # no apostrophe: tokenizers treat some endings behind one as words
 WORD_END = "</w>"
@@ -51,23 +53,35 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}  # known before; words that still occur move back
         self.size = 0
 
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
+    def encode(self, texts: list[str] | pa.Array, end: int) -> list[bytes]:
         """The ids of every text, followed by ``end``."""
-        last = np.array([end], self.kind).tobytes()
-        out = []
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ")
-                    for t in texts[first:first + TEXTS_AT_ONCE]]
-            words = set().union(*some)
-            new = words.difference(self.known)
-            if self.size > CACHED_BYTES // 2:
-                self.older, self.known, self.size, new = self.known, {}, 0, words
-            again = new.intersection(self.older)
-            self.known.update((w, self.older[w]) for w in again)
-            self._learn(new.difference(again))
-            self.size += sum(ENTRY_BYTES + 8 * len(w) for w in new)
-            out += [b"".join(map(self.known.__getitem__, words)) + last for words in some]
-        return out
+        return self.packed(pa.array(texts, pa.string()), end).to_pylist()
+
+    def packed(self, texts: pa.Array, end: int) -> pa.Array:
+        """The same as an array. Each different word is looked up once, and the texts are put together from numbers."""
+        split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = [*self._ids(words.dictionary.to_pylist()), np.array([end], self.kind).tobytes()]
+        stops = np.cumsum(pc.list_value_length(split).to_numpy())
+        of = np.insert(words.indices.to_numpy(), stops, len(ids) - 1)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        n = size[of]
+        ends = np.cumsum(n)
+        at = np.repeat((np.cumsum(size) - size)[of] - (ends - n), n) + np.arange(n.sum())
+        offsets = np.append(0, ends[stops + np.arange(len(stops))]) * self.kind.itemsize
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
+            None, pa.py_buffer(offsets), pa.py_buffer(np.frombuffer(b"".join(ids), self.kind)[at])]).cast(pa.binary())
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The packed ids of different words."""
+        if self.size > CACHED_BYTES // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        new = [w for w in words if w not in self.known]
+        again = {w: ids for w in new if (ids := self.older.get(w)) is not None}
+        self.known.update(again)
+        self._learn({w for w in new if w not in again})
+        self.size += sum(map(len, new)) * 8 + ENTRY_BYTES * len(new)
+        return [self.known[w] for w in words]
 
     def _learn(self, words: set[str]) -> None:
         """Adds ``words`` to the known ones."""
@@ -107,13 +121,13 @@ def token_stream(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """One row per row of ``docs``: doc_id, ids (packed), n_tokens and its offset ``at`` in partition ``part``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for b in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            ids = encoder.encode([t or "" for t in b.column("text").to_pylist()], end)
-            n = np.array([len(x) // encoder.kind.itemsize for x in ids], np.int64)
+        for b in slices(batches, BYTES_AT_ONCE):
+            ids = encoder.packed(pc.fill_null(b.column("text"), ""), end)
+            n = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.kind.itemsize
             starts = at + np.cumsum(n) - n
             at += int(n.sum())
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(ids, pa.binary()), pa.array(n), pa.array(starts),
+                [b.column("doc_id"), ids, pa.array(n), pa.array(starts),
                  pa.array(np.full(len(n), part, np.int32)), pa.array(np.full(len(n), encoder.kind.itemsize, np.int32))],
                 ["doc_id", "ids", "n_tokens", "at", "part", "width"])
 

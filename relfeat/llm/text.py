@@ -1,9 +1,12 @@
-"""Column expressions that several text operators share."""
+"""Column expressions and helpers that several text operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +32,12 @@ def words_of(text: Column) -> Column:
 def following(array: Column, by: int) -> Column:
     """``array`` without its first ``by`` elements."""
     return F.slice(array, by + 1, F.greatest(F.size(array) - by, F.lit(0)))
+
+
+def slices(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """All rows in pieces whose texts take about ``n_bytes`` together, or one longer text."""
+    for b in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // n_bytes, prepend=-1)).tolist()
+        for i, j in zip(cuts, [*cuts[1:], b.num_rows]):
+            yield b.slice(i, j - i)

@@ -99,6 +99,20 @@ def test_packing_with_few_known_words_gives_the_same_tokens(monkeypatch):
     assert packing.WordEncoder(path).encode(texts, 2) == want
 
 
+def test_packing_looks_up_repeated_words_once():
+    class Known(dict):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            Known.looked_up += 1
+            return super().__getitem__(word)
+
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    encoder.known = Known()
+    encoder.encode(["the same few words. " * 500], 2)
+    assert Known.looked_up < 50
+
+
 def test_packing_gives_back_all_tokens(docs, texts):
     from tokenizers import Tokenizer
 
