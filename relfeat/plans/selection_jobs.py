@@ -104,10 +104,8 @@ def _stage_scores(table: DataFrame, prev: DataFrame | None, cols, params: TreePa
     fold = F.when(labelled, F.pmod(F.xxhash64(F.lit(params.seed), ID), F.lit(folds)))
     rows = materialize(rows.select(ID, "split", "label", *feats, fold.alias("_fold")))
     fitted = models.run_parallel(lambda k: boosting.fit_trees(rows.where(F.col("_fold") != k), feats, params), range(folds), folds)
-    scored, each = fitted[0].assembled(rows), []
-    for k, model in enumerate(fitted):
-        scored = model.add_scores(scored.withColumn(f"_score_{k}", F.lit(model.bias)), f"_score_{k}")
-        each.append(boosting.sigmoid(F.col(f"_score_{k}")))
+    scored = boosting.scores({f"_score_{k}": model for k, model in enumerate(fitted)}, rows, [ID, "_fold"])
+    each = [F.col(f"_score_{k}") for k in range(folds)]
     own = F.coalesce(*[F.when(F.col("_fold") == k, p) for k, p in enumerate(each)], sum(each[1:], each[0]) / folds)
     return materialize(scored.select(ID, own.alias("prev_score")))
 
